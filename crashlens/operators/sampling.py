@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.hashing import seeded_hash
+from crashlens.session import materialize
 from crashlens.operators.joins import guarded_broadcast
 
 BUCKET_SHIFT = 48  # top 16 bits of the hash: 65536 buckets
@@ -34,7 +35,11 @@ def kth_smallest_thresholds(
     Returns columns ``group_cols + [_th, _tid]``; groups with k = 0 are absent.
     """
     g = list(group_cols)
-    d = units.select(*g, hash_col, id_col, F.shiftright(hash_col, BUCKET_SHIFT).alias("_b"))
+    # The narrow unit projection is written once: the histogram, the size
+    # checks of the small sides and the boundary ranking all re-read it
+    # instead of recomputing the caller's whole lineage.
+    d = materialize(units.select(*g, hash_col, id_col, F.shiftright(hash_col, BUCKET_SHIFT).alias("_b")),
+                    "sample_units")
     hist = d.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_n"))
     order = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*g)

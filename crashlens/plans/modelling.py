@@ -32,21 +32,27 @@ def capped_sample(merged: DataFrame, cap: int = SAMPLE_CAP, seed: int = SEED) ->
 
 def model_rows(merged: DataFrame, cap: int = SAMPLE_CAP, seed: int = SEED) -> DataFrame:
     """Capped sample with label codes fitted on the sample itself, plus calendar features."""
-    sample = capped_sample(merged, cap, seed)
-    dictionary = encoding.label_dictionary(sample, schemas.ENCODED_COLUMNS)
+    # The sample feeds the dictionary and the eight code joins, and the
+    # dictionary feeds eight broadcasts: both are written once and re-read.
+    sample = session.materialize(capped_sample(merged, cap, seed), "capped_sample")
+    dictionary = session.materialize(encoding.label_dictionary(sample, schemas.ENCODED_COLUMNS), "label_dictionary")
     encoded = encoding.encode(sample, dictionary, schemas.ENCODED_COLUMNS)
     return encoded.withColumns(calendar.calendar_columns("CRASH_DATE")).select(*MODEL_COLUMNS)
 
 
 def model_table(spark: SparkSession, data_dir: str, cap: int = SAMPLE_CAP, seed: int = SEED) -> DataFrame:
     """The modelling table, materialized under the shared folder for reuse within one job."""
-    merged = session.materialize(merged_table(spark, data_dir), "merged_data")
-    return session.materialize(model_rows(merged, cap, seed), "location_model_data")
+    return session.materialize(model_rows(merged_input(spark, data_dir), cap, seed), "location_model_data")
+
+
+def merged_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """merged_data written once for the job and read back, so every later pass starts from files."""
+    return session.materialize(merged_table(spark, data_dir), "merged_data")
 
 
 def capped_borough_sample(spark: SparkSession, data_dir: str, cap: int = SAMPLE_CAP, seed: int = SEED) -> DataFrame:
     """At most ``cap`` merged rows per borough, exact and repeatable."""
-    return capped_sample(merged_table(spark, data_dir), cap, seed).select("UNIQUE_ID", "COLLISION_ID", "BOROUGH")
+    return capped_sample(merged_input(spark, data_dir), cap, seed).select("UNIQUE_ID", "COLLISION_ID", "BOROUGH")
 
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +62,7 @@ def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_model_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped sample with codes and calendar features; writes and returns location_model_data."""
-    rows = model_rows(merged_table(spark, data_dir))
+    rows = model_rows(merged_input(spark, data_dir))
     return session.write_table(rows, session.table_dir(spark, data_dir, "location_model_data"))
 
 
@@ -69,7 +75,7 @@ def features_of(rows: DataFrame) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten model features and the encoded label of each modelling row."""
-    return features_of(model_rows(merged_table(spark, data_dir)))
+    return features_of(model_table(spark, data_dir))
 
 
 # --- splits -------------------------------------------------------------------------
@@ -82,12 +88,12 @@ def split_rows(rows: DataFrame, grouped: bool = False, seed: int = SEED) -> Data
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 70/30 random split of the modelling rows."""
-    return split_rows(model_rows(merged_table(spark, data_dir))).select("UNIQUE_ID", "is_test")
+    return split_rows(model_table(spark, data_dir)).select("UNIQUE_ID", "is_test")
 
 
 def grouped_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 70/30 split of the modelling rows by collision."""
-    return split_rows(model_rows(merged_table(spark, data_dir)), grouped=True).select(
+    return split_rows(model_table(spark, data_dir), grouped=True).select(
         "UNIQUE_ID", "COLLISION_ID", "is_test"
     )
 
@@ -197,7 +203,7 @@ def severity_model_evaluation_grouped(spark: SparkSession, data_dir: str) -> Dat
 
 def score_all_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encodable merged row scored by the full-depth forest, codes decoded to labels."""
-    merged = session.materialize(merged_table(spark, data_dir), "merged_data")
+    merged = merged_input(spark, data_dir)
     rows = session.materialize(model_rows(merged), "location_model_data")
     split = split_rows(rows).select("UNIQUE_ID", "is_test")
     train = features_of(rows).join(split.filter(~F.col("is_test")), "UNIQUE_ID").drop("is_test")
