@@ -48,10 +48,12 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def utc_time_text(ts: str | Column) -> Column:
-    """UTC time of day of a timestamp as zero-padded HH:mm:ss, whatever the session time zone."""
-    seconds = F.pmod(F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts), F.lit(SECONDS_PER_DAY))
+    """UTC time of day of a timestamp as zero-padded HH:mm:ss (null for null), whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.pmod(F.unix_seconds(ts), F.lit(SECONDS_PER_DAY))
     parts = [F.floor(seconds / 3600), F.floor(F.pmod(seconds, F.lit(3600)) / 60), F.pmod(seconds, F.lit(60))]
-    return F.concat_ws(":", *[F.lpad(p.cast("string"), 2, "0") for p in parts])
+    text = F.concat_ws(":", *[F.lpad(p.cast("string"), 2, "0") for p in parts])
+    return F.when(ts.isNotNull(), text)
 
 
 def utc_month_start(ts: str | Column) -> Column:

@@ -19,6 +19,15 @@ from crashlens.plans import inputs, stages
 from crashlens.sources import tables
 
 
+# Reference SQL (DuckDB dialect, input tables as views under their names).
+IMPUTE_AGE_SQL = """
+SELECT CAST(round_even(avg(PERSON_AGE), 0) AS INTEGER) AS mean_age,
+       count(*) FILTER (WHERE PERSON_AGE IS NULL) AS imputed,
+       count(*) AS persons
+FROM (SELECT DISTINCT UNIQUE_ID, PERSON_AGE FROM person_records)
+"""
+
+
 # --- scans -------------------------------------------------------------------
 
 def crash_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,51 @@ from crashlens.plans import inputs, stages
 LATE_AFTER_DAYS = 30
 
 
+# Reference SQL (DuckDB dialect, input tables as views under their names).
+LATE_REPORT_SHARE_SQL = """
+WITH upserts AS (
+  SELECT crash_ts, epoch_us(received_at) - epoch_us(crash_ts) AS lag_us
+  FROM (SELECT DISTINCT * FROM crash_feed) WHERE op = 'upsert')
+SELECT CAST(date_trunc('month', crash_ts AT TIME ZONE 'UTC') AS DATE) AS crash_month,
+       count(*) AS messages,
+       count(*) FILTER (WHERE lag_us > 30 * 86400000000) AS late,
+       count(*) FILTER (WHERE lag_us > 30 * 86400000000) / count(*) AS late_share,
+       CAST(floor(max(lag_us) / 86400000000) AS INTEGER) AS max_lag_days
+FROM upserts GROUP BY 1
+"""
+
+CRASH_FEED_UPSERT_SQL = """
+WITH reports AS (
+  SELECT DISTINCT COLLISION_ID,
+    CAST(coalesce(try_strptime(CRASH_DATE, '%m/%d/%Y'), try_strptime(CRASH_DATE, '%Y-%m-%d')) AS DATE) AS CRASH_DATE,
+    lpad(split_part(trim(CRASH_TIME), ':', 1), 2, '0') || ':' || split_part(trim(CRASH_TIME), ':', 2) || ':'
+      || coalesce(nullif(split_part(trim(CRASH_TIME), ':', 3), ''), '00') AS CRASH_TIME,
+    LATITUDE, LONGITUDE,
+    CAST(trunc(TRY_CAST(nullif(trim(NUMBER_OF_PERSONS_INJURED), '') AS DOUBLE)) AS INTEGER) AS NUMBER_OF_PERSONS_INJURED,
+    CAST(trunc(TRY_CAST(nullif(trim(NUMBER_OF_PERSONS_KILLED), '') AS DOUBLE)) AS INTEGER) AS NUMBER_OF_PERSONS_KILLED,
+    CONTRIBUTING_FACTOR_VEHICLE_1, CONTRIBUTING_FACTOR_VEHICLE_2, ON_STREET_NAME
+  FROM crash_records),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY collision_id ORDER BY received_at DESC, message_id DESC) AS rn
+    FROM (SELECT DISTINCT * FROM crash_feed)) WHERE rn = 1)
+SELECT coalesce(r.COLLISION_ID, l.collision_id) AS COLLISION_ID,
+  CASE WHEN l.message_id IS NULL THEN r.CRASH_DATE ELSE CAST(l.crash_ts AT TIME ZONE 'UTC' AS DATE) END AS CRASH_DATE,
+  CASE WHEN l.message_id IS NULL THEN r.CRASH_TIME ELSE strftime(l.crash_ts AT TIME ZONE 'UTC', '%H:%M:%S') END AS CRASH_TIME,
+  CASE WHEN l.message_id IS NULL THEN r.LATITUDE ELSE l.latitude END AS LATITUDE,
+  CASE WHEN l.message_id IS NULL THEN r.LONGITUDE ELSE l.longitude END AS LONGITUDE,
+  CASE WHEN l.message_id IS NULL THEN r.NUMBER_OF_PERSONS_INJURED ELSE l.persons_injured END AS NUMBER_OF_PERSONS_INJURED,
+  CASE WHEN l.message_id IS NULL THEN r.NUMBER_OF_PERSONS_KILLED ELSE l.persons_killed END AS NUMBER_OF_PERSONS_KILLED,
+  CASE WHEN l.message_id IS NULL THEN r.CONTRIBUTING_FACTOR_VEHICLE_1 ELSE l.factor_1 END AS CONTRIBUTING_FACTOR_VEHICLE_1,
+  CASE WHEN l.message_id IS NULL THEN r.CONTRIBUTING_FACTOR_VEHICLE_2 ELSE l.factor_2 END AS CONTRIBUTING_FACTOR_VEHICLE_2,
+  r.ON_STREET_NAME,
+  l.message_id AS last_message_id,
+  l.received_at AT TIME ZONE 'UTC' AS last_received_at
+FROM reports r FULL OUTER JOIN latest l ON r.COLLISION_ID = l.collision_id
+WHERE l.op IS NULL OR l.op <> 'delete'
+"""
+
+
 def current_crashes(reports: DataFrame, messages: DataFrame) -> DataFrame:
     """Distinct reports merged with the latest message of each collision."""
     return changefeed.apply_latest(reports, changefeed.latest_messages(messages))

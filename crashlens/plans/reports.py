@@ -17,6 +17,30 @@ from crashlens.plans.cleaning import location_table, merged_table, person_table
 from crashlens.sources import tables
 
 
+# Reference SQL (DuckDB dialect, input tables as views under their names) for
+# the profiles one statement can state; tests compare the jobs with it.
+NULL_COUNTS_CRASHES_SQL = """
+WITH cells AS (SELECT COLUMNS(*) IS NULL FROM crash_records)
+SELECT replace(column_name, ' ', '_') AS column_name, count(*) FILTER (WHERE is_null) AS nulls
+FROM (UNPIVOT cells ON COLUMNS(*) INTO NAME column_name VALUE is_null)
+GROUP BY 1
+"""
+
+NULL_COUNTS_PERSONS_SQL = """
+WITH cells AS (SELECT COLUMNS(*) IS NULL FROM person_records)
+SELECT column_name, count(*) FILTER (WHERE is_null) AS nulls
+FROM (UNPIVOT cells ON COLUMNS(*) INTO NAME column_name VALUE is_null)
+GROUP BY 1
+"""
+
+BODILY_INJURY_VALUE_COUNTS_SQL = """
+SELECT BODILY_INJURY, count(*) AS persons
+FROM (SELECT DISTINCT UNIQUE_ID, BODILY_INJURY FROM person_records)
+WHERE BODILY_INJURY IS NOT NULL AND BODILY_INJURY <> 'Unknown'
+GROUP BY 1
+"""
+
+
 def null_counts_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column of every crash line, columns named by their underscore names."""
     raw = tables.read_crash_records(spark, data_dir)

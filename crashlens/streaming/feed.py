@@ -33,6 +33,30 @@ STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 LATE_WINDOW_WATERMARK = "7 days"
 
 
+# Reference SQL (DuckDB dialect, input tables as views under their names) for
+# the final results of the streams, which do not depend on the batching.
+FEED_DEDUP_MESSAGES_SQL = "SELECT DISTINCT * FROM crash_feed"
+
+FEED_HOURLY_ARRIVALS_SQL = """
+SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS window_start, op, count(*) AS messages
+FROM (SELECT DISTINCT * FROM crash_feed) GROUP BY 1, 2
+"""
+
+FEED_CURRENT_DAILY_SEVERITY_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY collision_id ORDER BY received_at DESC, message_id DESC) AS rn
+    FROM (SELECT DISTINCT * FROM crash_feed)) WHERE rn = 1 AND op <> 'delete')
+SELECT CAST(crash_ts AT TIME ZONE 'UTC' AS DATE) AS crash_date,
+  CASE WHEN coalesce(persons_killed, 0) > 0 THEN 'Fatal'
+       WHEN coalesce(persons_injured, 0) >= 3 THEN 'Major Injury'
+       WHEN coalesce(persons_injured, 0) > 0 THEN 'Minor Injury'
+       ELSE 'No Injury' END AS ACCIDENT_SEVERITY,
+  count(*) AS collisions
+FROM latest GROUP BY 1, 2
+"""
+
+
 def stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
     return session.table_dir(spark, data_dir, "streams", job)
 
