@@ -23,6 +23,7 @@ from crashlens.sources import schemas
 
 STAGES = ("location_data", "person_detail", "merged_data", "location_model_data", "hotspot_markers")
 CSV_RECORDS_PER_FILE = 1_000_000
+CSV_READ_NULL_MARKER = "\u0001"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -84,8 +85,6 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -96,17 +95,24 @@ CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with headed CSV files that keep nulls, blanks and quotes apart.
 
-    Nulls are written as nothing and empty text as a quoted empty field;
+    Nulls are written as nothing and empty text as a quoted empty field
+    (the writer's default), which the reader's defaults tell apart again;
     quotes are doubled; no blanks are trimmed.  Files are capped in rows so
     the multi-line reader, which reads each file whole, stays bounded.
     """
-    (df.write.mode("overwrite").options(**CSV_OPTIONS)
+    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "")
      .option("maxRecordsPerFile", CSV_RECORDS_PER_FILE).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by ``write_csv`` with a declared schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
+    """Read a folder written by ``write_csv`` with a declared schema.
+
+    An unquoted empty field is null and a quoted one empty text.  The null
+    marker is set to a lone control character, which no text field is, so
+    the empty text is not mistaken for a null.
+    """
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", CSV_READ_NULL_MARKER)
+            .option("multiLine", "true")
             .option("mode", "FAILFAST").csv(path))
 
 
