@@ -10,12 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.session import materialize
+
 
 def confusion_counts(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
-    """Rows per (actual, predicted) pair that occurs."""
-    return df.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
+    """Rows per (actual, predicted) pair that occurs.
+
+    The result has at most labels-squared rows and every score reads it
+    several times, so it is written once (one pass over ``df``, partial
+    aggregation before the shuffle) and re-read from the shared folder.
+    """
+    counts = df.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+    return materialize(counts, "confusion_counts")
 
 
 def label_set(counts: DataFrame) -> DataFrame:
