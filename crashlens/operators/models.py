@@ -6,6 +6,7 @@ metadata, so trees split codes as numbers.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -54,7 +55,21 @@ def logistic_regression(n_train: int, c: float = 1.0, max_iter: int = LOGISTIC_M
 
 
 def fit(estimator, train: DataFrame):
-    return estimator.fit(as_vectors(train.select("features", "label")))
+    """Fit on ``train`` spread over every core of the cluster.
+
+    Training rows are bounded by the per-borough sample cap, and a small
+    written table reads back as one or two partitions; MLlib's passes run
+    one task per partition, so the rows are first dealt round-robin to as
+    many partitions as the cluster has cores, and kept in memory for the
+    passes.
+    """
+    spark = train.sparkSession
+    spread = as_vectors(train.select("features", "label")).repartition(spark.sparkContext.defaultParallelism)
+    spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(spread)
+    finally:
+        spread.unpersist()
 
 
 def predict(model, rows: DataFrame, keep: list[str]) -> DataFrame:

@@ -8,7 +8,6 @@ the cleaning chain.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,12 +125,7 @@ def smote_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- classifiers ------------------------------------------------------------------------
 
 def _fit_predict(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = models.fit(estimator, train)
-    finally:
-        train.unpersist()
-    return models.predict(model, test, ["UNIQUE_ID"])
+    return models.predict(models.fit(estimator, train), test, ["UNIQUE_ID"])
 
 
 def forest_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -207,9 +201,7 @@ def score_all_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = session.materialize(model_rows(merged), "location_model_data")
     split = split_rows(rows).select("UNIQUE_ID", "is_test")
     train = features_of(rows).join(split.filter(~F.col("is_test")), "UNIQUE_ID").drop("is_test")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = models.fit(models.random_forest(models.FULL_DEPTH, seed=SEED), train)
-    train.unpersist()
     dictionary = encoding.label_dictionary(rows, schemas.ENCODED_COLUMNS)
     encoded = encoding.encode(merged, dictionary, schemas.ENCODED_COLUMNS, how="inner")
     encoded = encoded.withColumns(calendar.calendar_columns("CRASH_DATE"))
