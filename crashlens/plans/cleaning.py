@@ -20,6 +20,18 @@ from crashlens.sources import tables
 
 
 # Reference SQL (DuckDB dialect, input tables as views under their names).
+BOUNDING_BOX_FILTER_SQL = """
+SELECT DISTINCT COLLISION_ID, LATITUDE, LONGITUDE FROM crash_records
+WHERE LATITUDE BETWEEN 40.5774 AND 45.01585 AND LONGITUDE BETWEEN -74.2591 AND -73.7004
+"""
+
+INFORMATIVE_FACTOR_FILTER_SQL = """
+SELECT DISTINCT COLLISION_ID, CONTRIBUTING_FACTOR_VEHICLE_1, CONTRIBUTING_FACTOR_VEHICLE_2 FROM crash_records
+WHERE CONTRIBUTING_FACTOR_VEHICLE_1 IS NOT NULL AND CONTRIBUTING_FACTOR_VEHICLE_2 IS NOT NULL
+  AND NOT (CONTRIBUTING_FACTOR_VEHICLE_1 = 'Unspecified' AND CONTRIBUTING_FACTOR_VEHICLE_2 = 'Unspecified')
+  AND CONTRIBUTING_FACTOR_VEHICLE_1 NOT IN ('80', '1') AND CONTRIBUTING_FACTOR_VEHICLE_2 NOT IN ('80', '1')
+"""
+
 IMPUTE_AGE_SQL = """
 SELECT CAST(round_even(avg(PERSON_AGE), 0) AS INTEGER) AS mean_age,
        count(*) FILTER (WHERE PERSON_AGE IS NULL) AS imputed,

@@ -14,6 +14,8 @@ CASES = {
     "null_counts_persons": (reports.null_counts_persons, reports.NULL_COUNTS_PERSONS_SQL),
     "bodily_injury_value_counts": (reports.bodily_injury_value_counts, reports.BODILY_INJURY_VALUE_COUNTS_SQL),
     "impute_age": (cleaning.impute_age, cleaning.IMPUTE_AGE_SQL),
+    "bounding_box_filter": (cleaning.bounding_box_filter, cleaning.BOUNDING_BOX_FILTER_SQL),
+    "informative_factor_filter": (cleaning.informative_factor_filter, cleaning.INFORMATIVE_FACTOR_FILTER_SQL),
     "late_report_share": (feed.late_report_share, feed.LATE_REPORT_SHARE_SQL),
     "crash_feed_upsert": (feed.crash_feed_upsert, feed.CRASH_FEED_UPSERT_SQL),
     "crash_feed_ingest_stream": (feed_streams.crash_feed_ingest_stream, feed.CRASH_FEED_UPSERT_SQL),
