@@ -52,17 +52,25 @@ def in_bounding_box(
     min_lon: float = BOX_MIN_LON,
     max_lon: float = BOX_MAX_LON,
 ) -> Column:
-    """True when the point lies in the box, bounds included; null coordinates fail."""
+    """True when the point lies in the box, bounds included; null coordinates fail.
+
+    The null tests come first, so the result is never null (false AND null
+    is false) and every part is a plain comparison the Parquet reader can
+    apply to row-group statistics.
+    """
     la, lo = F.col(lat), F.col(lon)
-    return F.coalesce(la.between(min_lat, max_lat) & lo.between(min_lon, max_lon), F.lit(False))
+    return la.isNotNull() & lo.isNotNull() & la.between(min_lat, max_lat) & lo.between(min_lon, max_lon)
 
 
 def informative_factors(f1: str = FACTOR_COLUMNS[0], f2: str = FACTOR_COLUMNS[1]) -> Column:
-    """Both factors present, not both 'Unspecified', and neither a junk code (raw, exact values)."""
+    """Both factors present, not both 'Unspecified', and neither a junk code (raw, exact values).
+
+    Never null: with either factor null the leading test is false.
+    """
     a, b = F.col(f1), F.col(f2)
     both_unspecified = (a == labels.UNSPECIFIED_FACTOR) & (b == labels.UNSPECIFIED_FACTOR)
     junk = a.isin(*labels.JUNK_FACTORS) | b.isin(*labels.JUNK_FACTORS)
-    return F.coalesce(a.isNotNull() & b.isNotNull() & ~both_unspecified & ~junk, F.lit(False))
+    return a.isNotNull() & b.isNotNull() & ~both_unspecified & ~junk
 
 
 def location_present(location: str = "LOCATION") -> Column:
