@@ -25,6 +25,44 @@ SELECT DISTINCT COLLISION_ID, LATITUDE, LONGITUDE FROM crash_records
 WHERE LATITUDE BETWEEN 40.5774 AND 45.01585 AND LONGITUDE BETWEEN -74.2591 AND -73.7004
 """
 
+SEX_CASE = """CASE WHEN PERSON_SEX IS NULL THEN 'UNKNOWN' WHEN PERSON_SEX = 'M' THEN 'Male'
+       WHEN PERSON_SEX = 'F' THEN 'Female' WHEN PERSON_SEX = 'U' THEN 'Unknown' ELSE PERSON_SEX END"""
+
+RECODE_SEX_SQL = f"""
+SELECT PERSON_SEX AS raw_sex, {SEX_CASE} AS sex, count(*) AS persons
+FROM (SELECT DISTINCT UNIQUE_ID, PERSON_SEX FROM person_records) GROUP BY 1, 2
+"""
+
+EXCLUDE_UNKNOWN_INJURY_SQL = """
+SELECT DISTINCT UNIQUE_ID, BODILY_INJURY FROM person_records WHERE BODILY_INJURY IS DISTINCT FROM 'Unknown'
+"""
+
+CANONICALIZE_FACTORS_SQL = """
+WITH reports AS (SELECT DISTINCT COLLISION_ID, CONTRIBUTING_FACTOR_VEHICLE_1 AS f1, CONTRIBUTING_FACTOR_VEHICLE_2 AS f2
+                 FROM crash_records),
+cells AS (SELECT f1 AS raw_value FROM reports UNION ALL SELECT f2 FROM reports)
+SELECT raw_value,
+  CASE raw_value WHEN 'Cell Phone (hand-held)' THEN 'Cell Phone (Hand-Held)'
+                 WHEN 'Cell Phone (hand-Held)' THEN 'Cell Phone (Hand-Held)'
+                 WHEN 'Cell Phone (hands-free)' THEN 'Cell Phone (Hands-Free)'
+                 WHEN 'Drugs (illegal)' THEN 'Drugs (Illegal)'
+                 WHEN 'Illnes' THEN 'Illness' ELSE raw_value END AS canonical,
+  count(*) AS cells
+FROM cells WHERE raw_value IS NOT NULL GROUP BY 1
+"""
+
+SEVERITY_LABEL_SQL = """
+WITH reports AS (
+  SELECT DISTINCT COLLISION_ID,
+    coalesce(CAST(trunc(TRY_CAST(nullif(trim(NUMBER_OF_PERSONS_INJURED), '') AS DOUBLE)) AS INTEGER), 0) AS inj,
+    coalesce(CAST(trunc(TRY_CAST(nullif(trim(NUMBER_OF_PERSONS_KILLED), '') AS DOUBLE)) AS INTEGER), 0) AS kil
+  FROM crash_records)
+SELECT COLLISION_ID, inj AS NUMBER_OF_PERSONS_INJURED, kil AS NUMBER_OF_PERSONS_KILLED,
+  CASE WHEN kil > 0 THEN 'Fatal' WHEN inj >= 3 THEN 'Major Injury' WHEN inj > 0 THEN 'Minor Injury'
+       ELSE 'No Injury' END AS ACCIDENT_SEVERITY
+FROM reports
+"""
+
 INFORMATIVE_FACTOR_FILTER_SQL = """
 SELECT DISTINCT COLLISION_ID, CONTRIBUTING_FACTOR_VEHICLE_1, CONTRIBUTING_FACTOR_VEHICLE_2 FROM crash_records
 WHERE CONTRIBUTING_FACTOR_VEHICLE_1 IS NOT NULL AND CONTRIBUTING_FACTOR_VEHICLE_2 IS NOT NULL
@@ -123,9 +161,10 @@ def parse_crash_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Severity of every distinct report from its parsed counts (nulls as 0)."""
+    """Severity of every distinct report from its parsed counts, null counts shown and read as 0."""
     reports = inputs.crash_reports(spark, data_dir)
-    return reports.select(
+    counts = ops.fill_counts(reports.select("COLLISION_ID", *ops.COUNT_COLUMNS))
+    return counts.select(
         "COLLISION_ID",
         "NUMBER_OF_PERSONS_INJURED",
         "NUMBER_OF_PERSONS_KILLED",

@@ -33,6 +33,15 @@ FROM (UNPIVOT cells ON COLUMNS(*) INTO NAME column_name VALUE is_null)
 GROUP BY 1
 """
 
+SEX_VALUE_COUNTS_SQL = """
+SELECT CASE WHEN PERSON_SEX IS NULL THEN 'UNKNOWN' WHEN PERSON_SEX = 'M' THEN 'Male'
+            WHEN PERSON_SEX = 'F' THEN 'Female' WHEN PERSON_SEX = 'U' THEN 'Unknown' ELSE PERSON_SEX END AS PERSON_SEX,
+       count(*) AS persons
+FROM (SELECT DISTINCT UNIQUE_ID, PERSON_SEX, BODILY_INJURY FROM person_records)
+WHERE BODILY_INJURY IS DISTINCT FROM 'Unknown'
+GROUP BY 1
+"""
+
 BODILY_INJURY_VALUE_COUNTS_SQL = """
 SELECT BODILY_INJURY, count(*) AS persons
 FROM (SELECT DISTINCT UNIQUE_ID, BODILY_INJURY FROM person_records)

@@ -14,6 +14,11 @@ CASES = {
     "null_counts_persons": (reports.null_counts_persons, reports.NULL_COUNTS_PERSONS_SQL),
     "bodily_injury_value_counts": (reports.bodily_injury_value_counts, reports.BODILY_INJURY_VALUE_COUNTS_SQL),
     "impute_age": (cleaning.impute_age, cleaning.IMPUTE_AGE_SQL),
+    "recode_sex": (cleaning.recode_sex, cleaning.RECODE_SEX_SQL),
+    "exclude_unknown_injury": (cleaning.exclude_unknown_injury, cleaning.EXCLUDE_UNKNOWN_INJURY_SQL),
+    "canonicalize_factors": (cleaning.canonicalize_factors, cleaning.CANONICALIZE_FACTORS_SQL),
+    "severity_label": (cleaning.severity_label, cleaning.SEVERITY_LABEL_SQL),
+    "sex_value_counts": (reports.sex_value_counts, reports.SEX_VALUE_COUNTS_SQL),
     "bounding_box_filter": (cleaning.bounding_box_filter, cleaning.BOUNDING_BOX_FILTER_SQL),
     "informative_factor_filter": (cleaning.informative_factor_filter, cleaning.INFORMATIVE_FACTOR_FILTER_SQL),
     "late_report_share": (feed.late_report_share, feed.LATE_REPORT_SHARE_SQL),
