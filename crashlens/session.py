@@ -2,19 +2,29 @@
 
 Written tables, lineage cuts and stream checkpoints go under one shared folder,
 read from the session: ``spark.checkpoint.dir`` (the folder the cluster names
-for checkpoints), else the SparkContext checkpoint folder, else
-``spark.sql.warehouse.dir``.  Nothing here falls back to a machine-local
-temporary folder.
+for checkpoints), else the SparkContext checkpoint folder.  Only a session in
+local mode, where driver and executors are one process, may go without either;
+it gets a temporary folder.  On a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
+import atexit
+import functools
 import hashlib
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_run_dirs: set[str] = set()
+
+
+@functools.cache
+def _local_dir() -> str:
+    return tempfile.mkdtemp(prefix="crashlens-")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for everything the jobs write, taken from the session."""
@@ -24,7 +34,10 @@ def shared_dir(spark: SparkSession) -> str:
         if root:
             root = posixpath.dirname(root.rstrip("/"))
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that driver and executors share")
+        root = _local_dir()
     return root.rstrip("/")
 
 
@@ -41,8 +54,25 @@ def table_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def run_dir(spark: SparkSession, *parts: str) -> str:
-    """Fresh folder for one run's intermediate tables."""
-    return posixpath.join(shared_dir(spark), "crashlens", "_runs", uuid.uuid4().hex, *parts)
+    """Fresh folder for one run's intermediate tables, removed by ``release_runs``."""
+    if not _run_dirs:
+        atexit.register(release_runs)
+    path = posixpath.join(shared_dir(spark), "crashlens", "_runs", uuid.uuid4().hex)
+    _run_dirs.add(path)
+    return posixpath.join(path, *parts)
+
+
+def release_runs() -> None:
+    """Delete the run folders made by this process; no result built on them may be read afterwards.
+
+    Long-running callers call it between jobs; otherwise it runs when the process ends.
+    """
+    from pyspark import SparkContext
+
+    jvm = SparkContext._jvm
+    while _run_dirs and jvm is not None:
+        path = jvm.org.apache.hadoop.fs.Path(_run_dirs.pop())
+        path.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(path, True)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -55,7 +85,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
