@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import bpe, packing, token_files
+from crashlens.llm import bpe, language, main_text, packing, repeats, token_files
 from crashlens.session import run_dir
 
 
@@ -50,3 +50,24 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.token_spans(index, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 50 words that an earlier document holds too."""
+    cleaned = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from a model fitted on three quarters of the labels."""
+    documents = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit(documents.filter(~held_out))
+    found = language.identify(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = main_text.extract(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
