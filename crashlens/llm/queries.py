@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import bpe, language, main_text, packing, repeats, token_files
+from crashlens.llm import bpe, jaccard_join, language, main_text, packing, repeats, token_files
 from crashlens.session import run_dir
 
 
@@ -71,3 +71,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     found = main_text.extract(table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of three-word sequences have a Jaccard similarity of 0.9 or more."""
+    groups = jaccard_join.similar_groups(table(spark, data_dir, "documents"), words_per_ngram=3, percent=90)
+    return groups.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("group").alias("component_id"))
