@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import bpe, jaccard_join, language, main_text, packing, repeats, token_files
+from crashlens.llm import (
+    backoff,
+    bpe,
+    inner_products,
+    jaccard_join,
+    language,
+    main_text,
+    neighbours,
+    packing,
+    repeats,
+    token_files,
+)
 from crashlens.session import run_dir
 
 
@@ -54,8 +65,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 50 words that an earlier document holds too."""
-    cleaned = repeats.remove_repeats(table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    found = repeats.remove_repeats(table(spark, data_dir, "documents")).select("doc_id", "cleaned.*")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +88,25 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of three-word sequences have a Jaccard similarity of 0.9 or more."""
     groups = jaccard_join.similar_groups(table(spark, data_dir, "documents"), words_per_ngram=3, percent=90)
     return groups.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("group").alias("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest embeddings found for every hundredth one."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def largest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 largest inner products of every fiftieth embedding, in steps of 1/256."""
+    embeddings = table(spark, data_dir, "embeddings")
+    # A non-finite component has no integer, so its vector takes no part.
+    steps = F.transform(
+        "embedding",
+        lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(F.lit(256.0) * x.cast("double"))),
+    )
+    rows = embeddings.select("vec_id", steps.alias("vector"))
+    return inner_products.largest_products(rows, F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how much every document reads like the rest of the corpus."""
+    return backoff.scores(table(spark, data_dir, "documents"))

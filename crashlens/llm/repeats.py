@@ -152,38 +152,34 @@ def remove_repeats(
     text: str = "text",
     window: int = WINDOW_WORDS,
     seed: int = SEED_WORDS,
+    out: str = "cleaned",
 ) -> DataFrame:
-    """Each document with its repeats removed: key, kept, n_words, n_removed, repeats.
+    """Add ``out``, a struct of kept, n_words, n_removed and repeats.
 
     ``kept`` holds the remaining words joined by single spaces, ``repeats`` the maximal
     removed runs as (start, end) word positions.  The key must be unique and not null.  A
     null, empty or blank text has no words and keeps an empty text; texts shorter than the
-    window keep all words.  A passage repeated inside one document only is kept.  Other
-    columns of the input are left out, so their names do not matter.
+    window keep all words.  A passage repeated inside one document only is kept.  All rows
+    and columns stay; a column already named ``out`` is replaced.
     """
-    docs = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = covered_windows(docs, window, seed)
+    found = covered_windows(df.select(F.col(key).alias("key"), F.col(text).alias("text")), window, seed)
     lists = found.groupBy("key").agg(F.collect_list(F.struct("first", "windows")).alias("covered"))
+    # Joined under names of their own, so that no column of the input clashes.
+    lists = lists.select(F.col("key").alias("_repeats_key"), F.col("covered").alias("_repeats_covered"))
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch["text"]):
-                rows = batch.slice(texts.first, len(texts.offsets) - 1)
-                yield remove_rows(texts.words(), rows["key"], rows["covered"], window)
+    @F.arrow_udf("struct<kept:string,n_words:long,n_removed:long,repeats:array<struct<start:int,end:int>>>")
+    def remove(texts: pa.Array, covered: pa.Array) -> pa.Array:
+        parts = [
+            remove_words(x.words(), covered.slice(x.first, len(x.offsets) - 1), window) for x in text_slices(texts)
+        ]
+        return pa.concat_arrays(parts)
 
-    key_type = docs.schema["key"].dataType.simpleString()
-    return (
-        docs.join(lists.hint("shuffle_hash"), "key", "left")
-        .select("key", "text", "covered")
-        .mapInArrow(
-            remove,
-            f"key {key_type}, kept string, n_words long, n_removed long, repeats array<struct<start:int,end:int>>",
-        )
-        .withColumnRenamed("key", key)
-    )
+    joined = df.join(lists.hint("shuffle_hash"), df[key] == lists["_repeats_key"], "left")
+    joined = joined.withColumn(out, remove(df[text], F.col("_repeats_covered")))
+    return joined.drop("_repeats_key", "_repeats_covered")
 
 
-def remove_rows(words: Words, keys: pa.Array, covered: pa.Array, window: int) -> pa.RecordBatch:
+def remove_words(words: Words, covered: pa.Array, window: int) -> pa.StructArray:
     """Drop the covered words of each text and join the rest by single spaces."""
     n = len(words.starts)
     flat = covered.flatten()
@@ -219,13 +215,12 @@ def remove_rows(words: Words, keys: pa.Array, covered: pa.Array, window: int) ->
     out = data[runs(starts, lengths)]
     offsets = np.append(0, np.cumsum(lengths))[bounds]
     n_words = np.diff(words.offsets)
-    return pa.RecordBatch.from_arrays(
+    return pa.StructArray.from_arrays(
         [
-            keys,
             binary_column(out, offsets).cast(pa.string()),
             pa.array(n_words),
             pa.array(n_words - np.diff(bounds)),
             pa.ListArray.from_arrays(pa.array(run_text.astype(np.int32)), spans),
         ],
-        ["key", "kept", "n_words", "n_removed", "repeats"],
+        ["kept", "n_words", "n_removed", "repeats"],
     )
