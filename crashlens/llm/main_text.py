@@ -181,21 +181,13 @@ def main_text(page: str | None) -> str:
     while id(path[-1]) in parent:
         path.append(parent[id(path[-1])])
     threshold = min(x.density for x in path)
-    on_path = {id(x) for x in path}
-
-    def chosen(node: Node) -> list[str]:
-        if node is best:
-            return text_blocks(node)
-        found = []
-        for part in node.parts:
-            if isinstance(part, Node):
-                if id(part) in on_path:
-                    found += chosen(part)
-                elif part.density >= threshold:
-                    found += text_blocks(part)
-        return found
-
-    return "\n".join(chosen(root))
+    before, after = [], []
+    for node, below in zip(reversed(path[1:]), reversed(path[:-1]), strict=True):
+        at = next(i for i, x in enumerate(node.parts) if x is below)
+        beside = [[x for x in side if isinstance(x, Node) and x.density >= threshold] for side in (node.parts[:at], node.parts[at:])]
+        before += beside[0]
+        after = [x for x in beside[1] if x is not below] + after
+    return "\n".join(x for node in [*before, best, *after] for x in text_blocks(node))
 
 
 def extract(df: DataFrame, page: str = "html", out: str = "text") -> DataFrame:
