@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.llm.tokens import ColumnEncoder, runs
-from crashlens.llm.wordhash import binary_column
+from crashlens.llm.wordhash import binary_column, text_slices
 
 # How text is split before merging, for the vocabulary of 50,256 byte-level ranks.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -38,12 +38,26 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
+    pairs = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+@functools.lru_cache(maxsize=2)
+def token_bytes(rank_file: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens' bytes end to end, with each rank's first position and length."""
+    ranks = parse_ranks(rank_file)
+    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+    lengths[list(ranks.values())] = list(map(len, ranks))
+    flat = b"".join(sorted(ranks, key=ranks.__getitem__))
+    return np.frombuffer(flat, np.uint8), np.cumsum(lengths) - lengths, lengths
+
+
 class BytePairs:
     """Vocabulary of ranked tokens, with the merge that makes each token."""
 
     def __init__(self, rank_file: bytes) -> None:
-        pairs = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.ranks = parse_ranks(rank_file)
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
@@ -54,7 +68,7 @@ class BytePairs:
         self.shorter = [self._longest_prefix(token) for token in self.tokens]
         self.merges: dict[tuple[int, int], int] = {}
         self.halves = [(rank, rank) for rank in range(len(self.tokens))]
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
         for rank, token in enumerate(self.tokens):
             left = self.shorter[rank] if token else NO_TOKEN
             while left != NO_TOKEN:
@@ -64,7 +78,6 @@ class BytePairs:
                     self.halves[rank] = (left, right)
                     break
                 left = self.shorter[left]
-        self.compatible.clear()
 
     def _longest_prefix(self, token: bytes) -> int:
         for end in range(len(token) - 1, 0, -1):
@@ -104,11 +117,12 @@ class BytePairs:
                     right = outer
 
     def fits(self, left: int, right: int) -> bool:
-        answer = self.compatible.get((left, right))
+        pair = left << 32 | right
+        answer = self.compatible.get(pair)
         if answer is None:
-            if len(self.compatible) > 2_000_000:
+            if len(self.compatible) > 200_000:
                 self.compatible.clear()
-            answer = self.compatible[left, right] = self._adjacent(left, right)
+            answer = self.compatible[pair] = self._adjacent(left, right)
         return answer
 
     def encode_part(self, part: bytes) -> list[int]:
@@ -139,15 +153,10 @@ class BytePairs:
         return ids
 
 
-@functools.lru_cache(maxsize=2)
-def byte_pairs(rank_file: bytes) -> BytePairs:
-    return BytePairs(rank_file)
-
-
 @functools.lru_cache(maxsize=2)
 def rank_encoder(rank_file: bytes, pattern: str) -> ColumnEncoder:
     """One encoder per Python worker, kept from task to task."""
-    pairs = byte_pairs(rank_file)
+    pairs = BytePairs(rank_file)
     split = regex.compile(pattern)
     known: dict[str, list[int]] = {}
 
@@ -156,7 +165,7 @@ def rank_encoder(rank_file: bytes, pattern: str) -> ColumnEncoder:
         for part in split.findall(piece.decode("utf-8")):
             found = known.get(part)
             if found is None:
-                if len(known) > 200_000:
+                if len(known) > 50_000:
                     known.clear()
                 found = pairs.encode_part(part.encode("utf-8"))
                 if len(part) <= 32:
@@ -182,8 +191,8 @@ def encode(
     def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = rank_encoder(rank_file.value, pattern)
         for column in columns:
-            slices = [binary_column(found, first) for _, found, first in encoder.encode_column(column)]
-            yield pa.concat_arrays(slices) if slices else pa.array([], pa.binary())
+            for _, found, first in encoder.encode_column(column):
+                yield binary_column(found, first)
 
     return df.withColumn(ids, token_ids(F.col(text)))
 
@@ -193,19 +202,12 @@ def decode(df: DataFrame, rank_path: str, ids: str = "token_ids", out: str = "de
     rank_file = df.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     @F.arrow_udf(T.BinaryType())
-    def token_bytes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = byte_pairs(rank_file.value).tokens
-        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        begins = np.cumsum(lengths) - lengths
-        flat = np.frombuffer(b"".join(tokens), np.uint8)
+    def join_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        flat, begins, lengths = token_bytes(rank_file.value)
         for column in columns:
-            parts = [pa.array([], pa.binary())]
-            for start in range(0, len(column), 500):
-                values = [x or b"" for x in column.slice(start, 500).to_pylist()]
-                found = np.frombuffer(b"".join(values), "<u4")
+            for part in text_slices(column):
+                found = part.data.view("<u4")
                 ends = np.concatenate([[0], np.cumsum(lengths[found])])
-                first = np.concatenate([[0], np.cumsum([len(x) // 4 for x in values])])
-                parts.append(binary_column(flat[runs(begins[found], lengths[found])], ends[first]))
-            yield pa.concat_arrays(parts)
+                yield binary_column(flat[runs(begins[found], lengths[found])], ends[part.offsets // 4])
 
-    return df.withColumn(out, token_bytes(F.col(ids)))
+    return df.withColumn(out, join_tokens(F.col(ids)))

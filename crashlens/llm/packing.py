@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.tokens import library_encoder, read_tokenizer, runs
-from crashlens.llm.wordhash import binary_column
+from crashlens.llm.wordhash import binary_column, text_slices
 from crashlens.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -88,8 +88,8 @@ def pack(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                yield cut_rows(batch.slice(at, 500), sequence_tokens)
+            for part in text_slices(batch["ids"]):
+                yield cut_rows(batch.slice(part.first, len(part.offsets) - 1), sequence_tokens)
 
     key_type = df.schema[key].dataType.simpleString()
     return placed.select("key", "stream_start", "n_tokens", "width", "ids").mapInArrow(

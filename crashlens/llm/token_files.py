@@ -135,8 +135,8 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
         system, path = open_folder(folder)
         name, file = None, None
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.slice(at, 500)
+            for at in range(0, len(batch), 100):
+                rows = batch.slice(at, 100)
                 keys, ids = [], []
                 for own, offset, length in zip(*(rows[x].to_pylist() for x in ("file", "offset", "length")), strict=True):
                     if own != name:

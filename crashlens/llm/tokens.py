@@ -20,11 +20,11 @@ import pyarrow as pa
 
 from crashlens.llm.wordhash import BYTE_BASE, SpanHasher, TextSlice, text_slices
 
-# A worker starts a new table beyond this many pieces or ids (about 100 MB).
-TABLE_PIECES = 2_000_000
-TABLE_IDS = 12_000_000
+# A worker starts a new table beyond this many pieces or ids (about 50 MB).
+TABLE_PIECES = 1_000_000
+TABLE_IDS = 8_000_000
 # New pieces are searched apart until there are this many, then merged into the large table.
-RECENT_PIECES = 150_000
+RECENT_PIECES = 100_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -79,8 +79,8 @@ class PieceTable:
     def __init__(self) -> None:
         self.pool = np.empty(0, np.uint32)
         self.keys = np.empty(0, np.uint64)
-        self.begins = np.empty(0, np.int64)
-        self.counts = np.empty(0, np.int64)
+        self.begins = np.empty(0, np.int32)
+        self.counts = np.empty(0, np.int32)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Position of each key, or -1."""
@@ -94,8 +94,8 @@ class PieceTable:
         """Add new keys, whose begins count from the end of the present pool."""
         at = np.concatenate([self.keys, keys])
         order = np.argsort(at, kind="stable")
-        self.begins = np.concatenate([self.begins, begins + len(self.pool)])[order]
-        self.counts = np.concatenate([self.counts, counts])[order]
+        self.begins = np.concatenate([self.begins, (begins + len(self.pool)).astype(np.int32)])[order]
+        self.counts = np.concatenate([self.counts, counts.astype(np.int32)])[order]
         self.keys = at[order]
         self.pool = np.concatenate([self.pool, pool])
 
@@ -137,14 +137,20 @@ class ColumnEncoder:
             at = example[missing]
             self._learn(texts, keys[missing], starts[at], ends[at])
             new = self.recent.find(keys)
-        pool = np.concatenate([self.known.pool, self.recent.pool]) if len(self.known.pool) else self.recent.pool
+        # Positions count through the large table's ids, then the recent table's.
+        border = len(self.known.pool)
         begins, counts = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
-        for at, table, shift in ((old, self.known, 0), (new, self.recent, len(self.known.pool))):
+        for at, table, shift in ((old, self.known, 0), (new, self.recent, border)):
             has = at >= 0
             begins[has] = table.begins[at[has]] + shift
             counts[has] = table.counts[at[has]]
-        ids = pool[runs(begins[which], counts[which])]
-        return ids, np.concatenate([[0], np.cumsum(counts[which])])[first]
+        counts = counts[which]
+        places = runs(begins[which], counts)
+        ids = np.empty(len(places), np.uint32)
+        is_old = places < border
+        ids[is_old] = self.known.pool[places[is_old]]
+        ids[~is_old] = self.recent.pool[places[~is_old] - border]
+        return ids, np.concatenate([[0], np.cumsum(counts)])[first]
 
     def encode_column(self, column: pa.Array) -> Iterator[tuple[TextSlice, np.ndarray, np.ndarray]]:
         for texts in text_slices(column):

@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
+SLICE_TEXTS = 4096
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
@@ -101,10 +102,10 @@ class Words:
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut a string column into slices; a null counts as the empty text."""
+    """Cut a string or binary column into slices; a null counts as an empty value."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if not len(column):
         return
     _, offsets, data = column.buffers()
@@ -113,7 +114,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + SLICE_TEXTS, len(column))
         yield TextSlice(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
