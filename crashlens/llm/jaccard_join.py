@@ -19,7 +19,7 @@ Every pair is compared once at most.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,15 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.components import components
 from crashlens.llm.wordhash import WORD_BASE, SpanHasher, TextSlice, binary_column, mix, text_slices
+from crashlens.operators.joins import guarded_broadcast
 from crashlens.session import materialize
 
 # At most this many common n-grams get a frequency of their own; it bounds what is broadcast.
 COMMON_NGRAMS = 300_000
+# Set members counted together, in a task's memory.
+COUNTED_TOGETHER = 1_000_000
 SIGNATURE = ["s0", "s1", "s2", "s3"]
+PARITY_BITS = 8192
 
 
 def ngram_sets(texts: TextSlice, words_per_ngram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,22 +86,32 @@ def summaries(docs: DataFrame, words_per_ngram: int) -> DataFrame:
     return docs.mapInArrow(summarise, f"key {key_type}, {columns}")
 
 
+def repeated(values: np.ndarray) -> pa.RecordBatch:
+    """ngram, n: the values that occur more than once."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    counts = np.diff(np.append(starts, len(values)))
+    columns = [pa.array(values[starts][counts > 1].view(np.int64)), pa.array(counts[counts > 1])]
+    return pa.RecordBatch.from_arrays(columns, ["ngram", "n"])
+
+
 def common_ngrams(docs: DataFrame, words_per_ngram: int, total: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of common n-grams, sorted, and how many documents hold each.
 
-    Counts what repeats within a batch of rows, over all documents.  An n-gram is common from
+    Counts what repeats among neighbouring documents, over all documents.  An n-gram is common from
     one in ``COMMON_NGRAMS`` of all set members on, which also bounds how many there can be.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
-            found = [ngram_sets(texts, words_per_ngram)[1] for texts in text_slices(batch["text"])]
-            if found:
-                values = np.sort(np.concatenate(found))
-                starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
-                counts = np.diff(np.append(starts, len(values)))
-                values, counts = values[starts][counts > 1], counts[counts > 1]
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["ngram", "n"])
+            for texts in text_slices(batch["text"]):
+                held.append(ngram_sets(texts, words_per_ngram)[1])
+                if sum(map(len, held)) >= COUNTED_TOGETHER:
+                    yield repeated(np.concatenate(held))
+                    held = []
+        if held:
+            yield repeated(np.concatenate(held))
 
     counted = docs.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
     common = counted.filter(F.col("n") >= max(8, -(-total // COMMON_NGRAMS))).toPandas()
@@ -145,11 +159,54 @@ def left_from(prefix: str) -> Column:
     return F.col(f"{prefix}size") - F.col(f"{prefix}at")
 
 
+def described(
+    docs: DataFrame, pairs: DataFrame, words_per_ngram: int, describe: Callable[[np.ndarray, np.ndarray, int], pa.Array]
+) -> DataFrame:
+    """a, b, a_set, b_set: the pairs, each side with what ``describe`` makes of its set."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch["text"]):
+                n = len(texts.offsets) - 1
+                found = describe(*ngram_sets(texts, words_per_ngram), n)
+                yield pa.RecordBatch.from_arrays([batch["key"].slice(texts.first, n), found], ["key", "set"])
+
+    key_type = docs.schema["key"].dataType.simpleString()
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    found = docs.join(guarded_broadcast(involved), "key", "left_semi").mapInArrow(sets, f"key {key_type}, set binary")
+    found = materialize(found, "sets")
+    return pairs.join(found.select(F.col("key").alias("a"), F.col("set").alias("a_set")), "a").join(
+        found.select(F.col("key").alias("b"), F.col("set").alias("b_set")), "b"
+    )
+
+
+def parity_bits(text: np.ndarray, hashes: np.ndarray, n: int) -> pa.Array:
+    """For each set, 4 bytes of its size, then a bit for each hash value's odd or even count."""
+    bounds = np.searchsorted(text, np.arange(n + 1))
+    bit = (hashes >> np.uint64(64 - PARITY_BITS.bit_length() + 1)).astype(np.int64)
+    rows = []
+    for start in range(0, n, 128):
+        end = min(start + 128, n)
+        own = slice(bounds[start], bounds[end])
+        odd = np.bincount((text[own] - start) * PARITY_BITS + bit[own], minlength=(end - start) * PARITY_BITS) & 1
+        bits = np.packbits(odd.astype(np.uint8)).reshape(end - start, PARITY_BITS // 8)
+        sizes = np.diff(bounds[start : end + 1]).astype("<u4").view(np.uint8).reshape(-1, 4)
+        rows += [x.tobytes() for x in np.hstack([sizes, bits])]
+    return pa.array(rows, pa.binary())
+
+
+def whole_sets(text: np.ndarray, hashes: np.ndarray, n: int) -> pa.Array:
+    return binary_column(hashes, np.searchsorted(text, np.arange(n + 1)))
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame, summary: DataFrame, words_per_ngram: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar: signatures first, then the whole sets."""
+    """The pairs (a, b) whose sets are similar: by ever larger signatures, then the whole sets.
+
+    Sets that differ in d n-grams share half of what their sizes leave beside d, and d is at
+    least the number of bits in which their parities differ.
+    """
     sides = [summary.select(*(F.col(c).alias(f"{x}_{c}") for c in ("key", "size", *SIGNATURE))) for x in "ab"]
     different = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in SIGNATURE), F.lit(0))
-    # Sets that differ in d n-grams share half of what their sizes leave beside d.
     shared_at_most = F.floor((F.col("a_size") + F.col("b_size") - different) / 2)
     left = (
         pairs.join(sides[0], F.col("a") == F.col("a_key"))
@@ -159,36 +216,29 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, summary: DataFrame, words_p
     )
     left = materialize(left, "pairs")
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch["text"]):
-                text, hashes = ngram_sets(texts, words_per_ngram)
-                n = len(texts.offsets) - 1
-                members = binary_column(hashes, np.searchsorted(text, np.arange(n + 1)))
-                yield pa.RecordBatch.from_arrays([batch["key"].slice(texts.first, n), members], ["key", "members"])
-
-    key_type = docs.schema["key"].dataType.simpleString()
-    involved = left.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = docs.join(involved.hint("shuffle_hash"), "key", "left_semi")
-    sets = materialize(sets.mapInArrow(whole_sets, f"key {key_type}, members binary"), "sets")
-
-    @F.arrow_udf("long")
-    def shared(a: pa.Array, b: pa.Array) -> pa.Array:
-        counts = []
+    @F.arrow_udf("boolean")
+    def parities_agree(a: pa.Array, b: pa.Array) -> pa.Array:
+        if not len(a):
+            return pa.array([], pa.bool_())
+        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(c), -1) for c in (a, b))
+        total = sum(np.ascontiguousarray(c[:, :4]).view("<u4")[:, 0].astype(np.int64) for c in (x, y))
+        apart = np.bitwise_count(x[:, 4:] ^ y[:, 4:]).sum(axis=1, dtype=np.int64)
+        return pa.array((total - apart) // 2 * (100 + percent) >= total * percent)
+
+    left = described(docs, left, words_per_ngram, parity_bits).filter(parities_agree("a_set", "b_set"))
+    left = materialize(left.select("a", "b"), "pairs")
+
+    @F.arrow_udf("boolean")
+    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
+        found = []
         for x, y in zip(a, b, strict=True):
             both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)])
             both.sort(kind="stable")
-            counts.append(int(np.count_nonzero(both[1:] == both[:-1])))
-        return pa.array(counts, pa.int64())
+            shared = int(np.count_nonzero(both[1:] == both[:-1]))
+            found.append(shared * (100 + percent) >= len(both) * percent)
+        return pa.array(found, pa.bool_())
 
-    return (
-        left.join(sets.select(F.col("key").alias("a"), F.col("members").alias("a_members")), "a")
-        .join(sets.select(F.col("key").alias("b"), F.col("members").alias("b_members")), "b")
-        .select("a", "b", (F.octet_length("a_members") / 8).alias("a_size"), (F.octet_length("b_members") / 8).alias("b_size"),
-                shared("a_members", "b_members").alias("shared"))
-        .filter(may_link(percent, F.col("a_size"), F.col("b_size"), F.col("shared")))
-        .select("a", "b")
-    )
+    return described(docs, left, words_per_ngram, whole_sets).filter(similar("a_set", "b_set")).select("a", "b")
 
 
 def similar_groups(
