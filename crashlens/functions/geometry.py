@@ -83,12 +83,6 @@ def mercator_unit_y(lat: str | Column) -> Column:
     return (F.lit(1.0) - F.asinh(F.tan(F.radians(_col(lat)))) / F.lit(math.pi)) / F.lit(2.0)
 
 
-def world_pixels(zoom: int | Column) -> Column:
-    """World width in pixels at a zoom level: 256 * 2^zoom (exact in floating point)."""
-    z = zoom if isinstance(zoom, Column) else F.lit(int(zoom))
-    return F.lit(float(TILE_SIZE)) * F.pow(F.lit(2.0), z)
-
-
 # --- EPSG:2263 (NAD83 / New York Long Island, US survey feet) -------------------
 
 US_SURVEY_FOOT_M = 1200.0 / 3937.0

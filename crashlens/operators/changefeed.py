@@ -67,13 +67,6 @@ def latest_messages(messages: DataFrame, key: str = "collision_id") -> DataFrame
     return messages.groupBy(key).agg(F.max_by(F.struct(*MESSAGE_COLUMNS), order).alias("m"))
 
 
-def newer(a: Column, b: Column) -> Column:
-    """The later of two latest-message structs (nulls lose)."""
-    a_key = F.struct(a["received_at"], a["message_id"])
-    b_key = F.struct(b["received_at"], b["message_id"])
-    return F.when(b.isNull(), a).when(a.isNull(), b).when(a_key >= b_key, a).otherwise(b)
-
-
 def apply_latest(reports: DataFrame, latest: DataFrame) -> DataFrame:
     """The current crash table: reports overlaid with each collision's latest message.
 

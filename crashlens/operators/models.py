@@ -19,6 +19,7 @@ SMOTE_FOREST_DEPTH = 5
 FOREST_BINS = 128
 LOGISTIC_MAX_ITER = 1000
 LOGISTIC_TOL = 1e-4
+FIT_PARTITIONS = 32
 
 
 def as_vectors(df: DataFrame, features: str = "features") -> DataFrame:
@@ -55,16 +56,16 @@ def logistic_regression(n_train: int, c: float = 1.0, max_iter: int = LOGISTIC_M
 
 
 def fit(estimator, train: DataFrame):
-    """Fit on ``train`` spread over every core of the cluster.
+    """Fit on ``train``, with the same result on any cluster.
 
-    Training rows are bounded by the per-borough sample cap, and a small
-    written table reads back as one or two partitions; MLlib's passes run
-    one task per partition, so the rows are first dealt round-robin to as
-    many partitions as the cluster has cores, and kept in memory for the
-    passes.
+    MLlib runs one task per partition and draws its bootstrap samples per
+    partition, in row order.  The rows, bounded by the per-borough sample cap,
+    are therefore dealt by their values to a fixed number of partitions and
+    sorted there: how the input was laid out and how many cores there are does
+    not matter.
     """
-    spark = train.sparkSession
-    spread = as_vectors(train.select("features", "label")).repartition(spark.sparkContext.defaultParallelism)
+    spread = train.select("features", "label").repartition(FIT_PARTITIONS, "features", "label")
+    spread = as_vectors(spread.sortWithinPartitions("features", "label"))
     spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(spread)

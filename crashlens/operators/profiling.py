@@ -57,10 +57,8 @@ def ranked_value_counts(df: DataFrame, col: str, count_name: str, rank_name: str
 
 def share_within(df: DataFrame, count_col: str, share_name: str, by: list[str] | None = None) -> DataFrame:
     """Add ``share_name`` = count divided by the total count of its ``by`` group (all rows if none)."""
-    if not by:
-        total = df.select(F.sum(count_col)).scalar()
-        return df.withColumn(share_name, F.col(count_col) / total)
-    return df.withColumn(share_name, F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*by)))
+    groups = Window.partitionBy(*(by or [F.lit(1)]))
+    return df.withColumn(share_name, F.col(count_col) / F.sum(count_col).over(groups))
 
 
 def table_shape(df: DataFrame, name: str, columns: int | None = None) -> DataFrame:

@@ -273,11 +273,9 @@ def orphan_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     persons = person_table(spark, data_dir)
     located = location_table(spark, data_dir).select("COLLISION_ID")
     known = ops.distinct_by_key(tables.read_crash_records(spark, data_dir).select("COLLISION_ID"), "COLLISION_ID")
-    orphans = (
-        persons.join(located, "COLLISION_ID", "left_anti")
-        .groupBy("COLLISION_ID")
-        .agg(F.count(F.lit(1)).alias("persons"))
-    )
+    # Counted before the join, so a collision with very many persons shuffles as one row per task.
+    per_collision = persons.groupBy("COLLISION_ID").agg(F.count(F.lit(1)).alias("persons"))
+    orphans = per_collision.join(located, "COLLISION_ID", "left_anti")
     return orphans.join(known.withColumn("_known", F.lit(True)), "COLLISION_ID", "left").select(
         "COLLISION_ID",
         F.when(F.col("_known"), F.lit("cleaned")).otherwise(F.lit("absent")).alias("reason"),

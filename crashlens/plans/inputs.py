@@ -22,11 +22,6 @@ def person_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_person_records(spark, data_dir)
 
 
-def persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct person records."""
-    return cleaning.distinct_by_key(person_lines(spark, data_dir), "UNIQUE_ID")
-
-
 def borough_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borough outlines as rings (degrees) with envelopes."""
     return zone_ops.zone_scan(tables.read_borough_zones(spark, data_dir))

@@ -161,19 +161,45 @@ def logistic_regression_smote(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_predictions(balanced, test)
 
 
-def evaluate_models(spark: SparkSession, data_dir: str, grouped: bool) -> DataFrame:
-    """Accuracy and macro scores of the three classifiers on one shared test set."""
-    _, train, test = _sides(spark, data_dir, grouped)
+def trained_predictions(train: DataFrame, test: DataFrame) -> dict[str, DataFrame]:
+    """Label and prediction codes of the test rows, written once for each of the three classifiers."""
     balanced = session.materialize(smote.smote(train, seed=SEED), "smote")
-    n_test, n_train = test.count(), train.count()
     scored = {
         "random_forest": forest_predictions(train, test),
         "random_forest_smote": smote_forest_predictions(balanced, test),
         "logistic_regression_smote": logistic_predictions(balanced, test),
     }
+    return {name: session.materialize(x.select("label", "prediction"), f"pred_{name}") for name, x in scored.items()}
+
+
+def _per_model(spark: SparkSession, data_dir: str, measure) -> DataFrame:
+    """``measure`` of each classifier's actual and predicted severity labels, one table under the other."""
+    rows, train, test = _sides(spark, data_dir)
+    dictionary = session.materialize(encoding.label_dictionary(rows, ["ACCIDENT_SEVERITY"]), "severity_codes")
+    tables = []
+    for name, preds in trained_predictions(train, test).items():
+        named = encoding.decode(preds, dictionary, "ACCIDENT_SEVERITY", "label", "actual")
+        named = encoding.decode(named, dictionary, "ACCIDENT_SEVERITY", "prediction", "predicted")
+        tables.append(measure(named.select("actual", "predicted")).select(F.lit(name).alias("model"), "*"))
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
+def model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted severity of each trained classifier on the held-out rows."""
+    return _per_model(spark, data_dir, metrics.confusion_matrix)
+
+
+def model_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-label and summary scores of each trained classifier on the held-out rows."""
+    return _per_model(spark, data_dir, metrics.classification_report)
+
+
+def evaluate_models(spark: SparkSession, data_dir: str, grouped: bool) -> DataFrame:
+    """Accuracy and macro scores of the three classifiers on one shared test set."""
+    _, train, test = _sides(spark, data_dir, grouped)
+    n_test, n_train = test.count(), train.count()
     tables = []
-    for name, preds in scored.items():
-        preds = session.materialize(preds.select("label", "prediction"), f"pred_{name}")
+    for name, preds in trained_predictions(train, test).items():
         s = metrics.summary_scores(preds, "label", "prediction")
         tables.append(s.select(
             F.lit(name).alias("model"), "accuracy", "macro_precision", "macro_recall", "macro_f1",

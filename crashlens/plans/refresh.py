@@ -2,11 +2,11 @@
 
 ``full_refresh`` runs location_data, person_detail, merged_data,
 location_model_data and hotspot_markers in order, each stage reading the
-table the previous stage wrote.  A stage's table counts as complete when its
-folder holds the ``_SUCCESS`` marker that the output committer writes last;
-a rerun starts at the first stage without it and rewrites that stage and
-every later one (overwrite, never append), so a stop at any point ends with
-the same tables.
+table the previous stage wrote.  A small run record names the input files with
+their sizes and times, and the stages written so far.  A run that was stopped
+resumes at its first unwritten stage, as long as the input is the same; after
+a finished run, or on changed input, every table is written anew.  A stop at
+any point therefore ends with the same tables, never with a mix of two inputs.
 """
 
 from __future__ import annotations
@@ -19,25 +19,14 @@ from crashlens import session
 from crashlens.plans import inputs, stages
 from crashlens.plans.hotspots import hotspot_marker_rows
 from crashlens.plans.modelling import model_rows
-from crashlens.sources import schemas
+from crashlens.sources import schemas, tables
 
 STAGES = ("location_data", "person_detail", "merged_data", "location_model_data", "hotspot_markers")
+INPUTS = ("crash_records", "person_records", "borough_zones")
 CSV_RECORDS_PER_FILE = 1_000_000
 CSV_READ_NULL_MARKER = "\u0001"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def is_complete(spark: SparkSession, table: str) -> bool:
-    """True when the table folder carries the committer's success marker."""
-    return _exists(spark, posixpath.join(table, "_SUCCESS"))
-
-
 def _stage_plans(spark: SparkSession, data_dir: str, read):
     """Each stage's rows as a function of the tables already written (``read(name)``)."""
     return {
@@ -51,7 +40,7 @@ def _stage_plans(spark: SparkSession, data_dir: str, read):
 
 
 def run_full_refresh(spark: SparkSession, data_dir: str, stop_after: str | None = None) -> dict[str, str]:
-    """Write every stage table that is missing or incomplete, and all after it; returns their folders.
+    """Write every stage table that this run still lacks; returns their folders.
 
     ``stop_after`` ends the run after that stage, as a stop would.
     """
@@ -62,11 +51,17 @@ def run_full_refresh(spark: SparkSession, data_dir: str, stop_after: str | None
         return spark.read.parquet(paths[name])
 
     plans = _stage_plans(spark, data_dir, read)
-    redo = False
+    record_path = posixpath.join(root, "run.json")
+    files = session.input_files(spark, *(tables.table_path(data_dir, name) for name in INPUTS))
+    record = session.read_note(spark, record_path)
+    if record is None or record["input"] != files or record["written"] == list(STAGES):
+        record = {"input": files, "written": []}
+        session.write_note(spark, record_path, record)
     for name in STAGES:
-        redo = redo or not is_complete(spark, paths[name])
-        if redo:
+        if name not in record["written"]:
             plans[name]().write.mode("overwrite").parquet(paths[name])
+            record["written"].append(name)
+            session.write_note(spark, record_path, record)
         if name == stop_after:
             break
     return paths

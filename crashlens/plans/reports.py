@@ -159,3 +159,16 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("crashes"),
         sketches.approx_distinct(F.struct("LATITUDE", "LONGITUDE")).alias("est_points"),
     )
+
+
+def borough_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located crashes and their casualties per borough and calendar month of the crash date."""
+    return (
+        location_table(spark, data_dir)
+        .groupBy("BOROUGH", F.trunc("CRASH_DATE", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("crashes"),
+            F.sum("NUMBER_OF_PERSONS_INJURED").cast("bigint").alias("persons_injured"),
+            F.sum("NUMBER_OF_PERSONS_KILLED").cast("bigint").alias("persons_killed"),
+        )
+    )

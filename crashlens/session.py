@@ -12,6 +12,7 @@ from __future__ import annotations
 import atexit
 import functools
 import hashlib
+import json
 import posixpath
 import tempfile
 import uuid
@@ -91,3 +92,50 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh run folder under the shared folder and read it back."""
     return write_table(df, run_dir(df.sparkSession, name))
+
+
+def _hadoop(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, files = _hadoop(spark, path)
+    return files.exists(hadoop_path)
+
+
+def input_files(spark: SparkSession, *tables: str) -> dict[str, list[int]]:
+    """Length and modification time of each file of the tables, by path."""
+    found = {}
+    for table in tables:
+        hadoop_path, files = _hadoop(spark, table)
+        listing = files.listFiles(hadoop_path, True)
+        while listing.hasNext():
+            status = listing.next()
+            found[status.getPath().toString()] = [status.getLen(), status.getModificationTime()]
+    return found
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Write a small JSON file in one step: a reader sees the old one or the new one."""
+    new, files = _hadoop(spark, f"{path}.{uuid.uuid4().hex}")
+    out = files.create(new, True)
+    out.write(bytearray(json.dumps(note).encode("utf-8")))
+    out.close()
+    context = spark.sparkContext._jvm.org.apache.hadoop.fs.FileContext.getFileContext(new.toUri(), files.getConf())
+    rename = getattr(spark.sparkContext._jvm.org.apache.hadoop.fs, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    context.rename(files.makeQualified(new), files.makeQualified(_hadoop(spark, path)[0]), overwrite)
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The note at ``path``, or None if there is none."""
+    hadoop_path, files = _hadoop(spark, path)
+    if not files.exists(hadoop_path):
+        return None
+    source = files.open(hadoop_path)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+    finally:
+        source.close()

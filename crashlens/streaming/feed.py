@@ -58,7 +58,22 @@ FROM latest GROUP BY 1, 2
 
 
 def stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
-    return session.table_dir(spark, data_dir, "streams", job)
+    """Folder of a job's checkpoint and output.
+
+    A file stream never reads a file name twice.  The folder's record holds the size and time
+    of each input file; when a known file has changed, the job starts afresh in a new
+    sub-folder.  New files beside the known ones are read as the stream's next input.
+    """
+    root = session.table_dir(spark, data_dir, "streams", job)
+    note = posixpath.join(root, "input.json")
+    files = session.input_files(spark, tables.table_path(data_dir, "crash_feed"))
+    record = session.read_note(spark, note) or {"start": 0, "files": {}}
+    if any(files.get(name, seen) != seen for name, seen in record["files"].items()):
+        record = {"start": record["start"] + 1, "files": {}}
+    if not files.keys() <= record["files"].keys() or not record["files"]:
+        record["files"].update(files)
+        session.write_note(spark, note, record)
+    return posixpath.join(root, f"start-{record['start']}")
 
 
 def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -138,13 +153,10 @@ def run_latest_log(spark: SparkSession, data_dir: str, job: str, max_files_per_t
 
 def fold_latest_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """One row per collision: the latest message over every batch of the log."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        log = spark.read.parquet(log_dir)
-    except AnalysisException:
+    if not session.exists(spark, log_dir):
         empty = spark.createDataFrame([], schemas.CRASH_FEED)
         return changefeed.latest_messages(empty)
+    log = spark.read.parquet(log_dir)
     order = F.struct(F.col("m.received_at"), F.col("m.message_id"))
     return log.groupBy("collision_id").agg(F.max_by("m", order).alias("m"))
 
@@ -171,6 +183,13 @@ def feed_current_daily_severity(spark: SparkSession, data_dir: str,
 
 # --- windowed counts ---------------------------------------------------------------------------
 
+def _write_batch(out: str):
+    """Keep each batch's rows in a sub-folder of its own, which a retried batch replaces."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(posixpath.join(out, f"batch_id={batch_id}"))
+    return write
+
+
 def _overwrite(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
@@ -204,8 +223,10 @@ def feed_late_window_counts(spark: SparkSession, data_dir: str, watermark: str =
     """Distinct messages per tumbling UTC hour of crash time and operation, closed by a watermark.
 
     The watermark trails the latest crash time seen by ``watermark``; a
-    message whose crash hour has already closed is dropped, and each hour is
-    written once, when it closes.
+    message whose crash hour has already closed is dropped.  Each batch
+    writes the present counts of the hours it touched, so hours that are
+    still open are reported too.  Deletes carry no crash time and fall in no
+    hour.
     """
     _use_rocksdb(spark)
     root = stream_root(spark, data_dir, "feed_late_window_counts")
@@ -213,13 +234,16 @@ def feed_late_window_counts(spark: SparkSession, data_dir: str, watermark: str =
     counts = (
         feed_stream(spark, data_dir, max_files_per_trigger)
         .withWatermark("crash_ts", watermark)
-        .dropDuplicatesWithinWatermark(["message_id"])
         .groupBy(F.window("crash_ts", "1 hour").alias("w"), "op")
-        .agg(F.count(F.lit(1)).alias("messages"))
+        .agg(F.collect_set("message_id").alias("ids"))
+        .withColumn("messages", F.size("ids").cast("bigint"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "messages")
     )
-    writer = counts.writeStream.format("parquet").outputMode("append").option("path", out).option(
+    writer = counts.writeStream.outputMode("update").foreachBatch(_write_batch(out)).option(
         "checkpointLocation", posixpath.join(root, "checkpoint")
     )
     _run(writer)
-    return spark.read.parquet(out)
+    # An hour's count only grows, so its largest value is the latest.
+    schema = "window_start timestamp, window_end timestamp, op string, messages bigint"
+    written = spark.read.schema(schema).parquet(out) if session.exists(spark, out) else spark.createDataFrame([], schema)
+    return written.groupBy("window_start", "window_end", "op").agg(F.max("messages").alias("messages"))

@@ -1,8 +1,8 @@
 """Shared Spark session and data folders for the tests.
 
 TEST_DATA_DIR names the folder holding the sf0.001, sf0.01 and sf0.1 data
-folders.  The shared output folder is taken from the session's
-``spark.checkpoint.dir``; only when that is unset do the tests name one.
+folders.  Written tables go to the session's ``spark.checkpoint.dir`` or, as
+the tests run in local mode, to a temporary folder.
 """
 
 import os
@@ -33,8 +33,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="crashlens-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -35,7 +35,7 @@ def test_full_refresh_resumes_after_a_stop_with_the_same_tables(spark):
     path = data_dir("sf0.001")
     root = session.table_dir(spark, path, "full_refresh")
     refresh.run_full_refresh(spark, path, stop_after="merged_data")
-    assert refresh.is_complete(spark, f"{root}/merged_data")
+    assert session.read_note(spark, f"{root}/run.json")["written"] == list(refresh.STAGES[:3])
     counts = {r.table_name: r.row_count for r in refresh.full_refresh(spark, path).collect()}
     assert counts["location_data"] == cleaning.location_table(spark, path).count()
     assert counts["person_detail"] == cleaning.person_table(spark, path).count()
