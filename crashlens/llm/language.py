@@ -42,7 +42,7 @@ def letters() -> np.ndarray:
 
 def features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, hashed columns, and the row (from the first) of each n-gram, slice by slice."""
-    for texts in text_slices(column, 1_000_000):
+    for texts in text_slices(column, 250_000):
         codes = np.frombuffer(texts.data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
         # A code point starts at every byte that does not continue one.
         starts = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80))[texts.offsets]

@@ -11,7 +11,6 @@ sums, rescaled: one pass gives the hash of every n-gram of any length.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 SLICE_TEXTS = 4096
 
 BYTE_BASE = 0x9E3779B97F4A7C15
@@ -32,16 +31,17 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-@functools.lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> np.ndarray:
-    factors = np.full(size, np.uint64(base))
-    factors[0] = 1
-    return np.cumprod(factors, dtype=np.uint64)
+_known_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    return _powers(base, 1 << max(16, (n - 1).bit_length() if n > 1 else 0))[:n]
+    """base**0 .. base**(n-1) modulo 2**64; the longest table of each base is kept."""
+    known = _known_powers.get(base)
+    if known is None or len(known) < n:
+        factors = np.full(1 << max(16, (n - 1).bit_length()), np.uint64(base))
+        factors[0] = 1
+        known = _known_powers[base] = np.cumprod(factors, dtype=np.uint64)
+    return known[:n]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -117,6 +117,8 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
         last = min(max(last, first + 1), first + SLICE_TEXTS, len(column))
         yield TextSlice(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    # Workers live on from task to task; give back what this column needed.
+    pa.default_memory_pool().release_unused()
 
 
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
