@@ -3,9 +3,14 @@
 Zones are flattened into edges and the edges are indexed by horizontal bands
 of fixed height.  A point only needs the edges of its own band: a horizontal
 ray from it crosses exactly the edges whose y-range spans its y, and every
-edge it could lie on spans its y as well.  The band index is small (it grows
-with the outlines, not with the points) and is broadcast after a size check,
-so the point side is never shuffled.
+edge it could lie on spans its y as well.  Within a band, a zone whose edges
+all lie to one side of the point cannot contain it and is passed over.
+
+The index grows with the outlines, not with the points.  Its edges are counted:
+up to ``BROADCAST_MAX_EDGES`` it is broadcast and the points are not shuffled.
+Larger outlines get more bands, and the distinct places of the points are
+joined to single edges by band and counted per zone, so that no row, task or
+broadcast has to hold the edges of a whole band.
 
 The test per point is the even-odd rule over all rings of a zone (holes and
 multi-part zones alike) plus an exact on-edge test: a point on an edge or
@@ -21,9 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.geometry import envelope, ring_edges
-from crashlens.operators.joins import guarded_broadcast
 
 DEFAULT_BANDS = 512
+# Edges, each counted once per band that it touches, that a broadcast index may hold (about 20 MB).
+BROADCAST_MAX_EDGES = 500_000
+# Edges per band to aim for where the index is not broadcast.
+EDGES_PER_BAND = 64
 
 
 def zone_edges(zones: DataFrame, zone_key: str, rings: str = "rings") -> DataFrame:
@@ -41,24 +49,29 @@ def band_height(zones: DataFrame, rings: str = "rings", bands: int = DEFAULT_BAN
     return span / bands
 
 
-def edge_band_index(zones: DataFrame, zone_key: str, height: float, rings: str = "rings") -> DataFrame:
-    """One row per band holding edges: band and the array of its edges (zone, x1, y1, x2, y2)."""
-    edges = zone_edges(zones, zone_key, rings)
+def banded_edges(edges: DataFrame, height: float) -> DataFrame:
+    """One row per edge and band that it touches."""
     lo = F.floor(F.least("y1", "y2") / F.lit(height))
     hi = F.floor(F.greatest("y1", "y2") / F.lit(height))
-    return (
-        edges.withColumn("band", F.explode(F.sequence(lo, hi)))
-        .groupBy("band")
-        .agg(F.collect_list(F.struct("zone", "x1", "y1", "x2", "y2")).alias("edges"))
+    return edges.withColumn("band", F.explode(F.sequence(lo, hi)))
+
+
+def band_index(banded: DataFrame) -> DataFrame:
+    """One row per band: its zones, each with the x-range of its edges there and the edges."""
+    per_zone = banded.groupBy("band", "zone").agg(
+        F.min(F.least("x1", "x2")).alias("min_x"),
+        F.max(F.greatest("x1", "x2")).alias("max_x"),
+        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
     )
+    return per_zone.groupBy("band").agg(F.collect_list(F.struct("zone", "min_x", "max_x", "edges")).alias("near"))
 
 
-def _cross(e: Column, x: Column, y: Column) -> Column:
+def _cross(e: Column | dict[str, Column], x: Column, y: Column) -> Column:
     c = (e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"])
     return ((e["y1"] > y) != (e["y2"] > y)) & ((c > 0) == (e["y2"] > e["y1"]))
 
 
-def _on_edge(e: Column, x: Column, y: Column) -> Column:
+def _on_edge(e: Column | dict[str, Column], x: Column, y: Column) -> Column:
     c = (e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"])
     return (
         (c == 0)
@@ -69,6 +82,41 @@ def _on_edge(e: Column, x: Column, y: Column) -> Column:
     )
 
 
+def _by_broadcast(points: DataFrame, banded: DataFrame, height: float, x: str, y: str) -> DataFrame:
+    px, py = F.col(x), F.col(y)
+    index = F.broadcast(band_index(banded).withColumnRenamed("band", "_band"))
+    joined = points.withColumn("_band", F.floor(py / F.lit(height))).join(index, "_band", "left")
+    near = F.filter("near", lambda z: (px >= z["min_x"]) & (px <= z["max_x"]))
+    tested = joined.withColumn("_tested", F.transform(near, lambda z: F.struct(
+        z["zone"].alias("zone"),
+        (F.size(F.filter(z["edges"], lambda e: _cross(e, px, py))) % 2 == 1).alias("odd"),
+        F.exists(z["edges"], lambda e: _on_edge(e, px, py)).alias("on_edge"),
+    )))
+    inside = F.filter("_tested", lambda t: t["odd"] & ~t["on_edge"])
+    return tested.withColumns({
+        "zones_inside": F.transform(inside, lambda t: t["zone"]),
+        "on_edge": F.exists("_tested", lambda t: t["on_edge"]),
+    }).drop("_band", "near", "_tested")
+
+
+def _by_shuffle(points: DataFrame, banded: DataFrame, height: float, x: str, y: str) -> DataFrame:
+    places = points.select(F.col(x).alias("_x"), F.col(y).alias("_y")).dropna().distinct()
+    e = {c: F.col(c) for c in ("x1", "y1", "x2", "y2")}
+    px, py = F.col("_x"), F.col("_y")
+    per_zone = (
+        places.withColumn("band", F.floor(py / F.lit(height)))
+        .join(banded, "band")
+        .groupBy("_x", "_y", "zone")
+        .agg((F.count_if(_cross(e, px, py)) % 2 == 1).alias("odd"), F.bool_or(_on_edge(e, px, py)).alias("edge"))
+        .filter("odd or edge")
+    )
+    found = per_zone.groupBy("_x", "_y").agg(
+        F.collect_list(F.when(F.col("odd") & ~F.col("edge"), F.col("zone"))).alias("zones_inside"),
+        F.bool_or("edge").alias("on_edge"),
+    )
+    return points.join(found, (F.col(x) == px) & (F.col(y) == py), "left").drop("_x", "_y")
+
+
 def locate_points(
     points: DataFrame,
     zones: DataFrame,
@@ -77,6 +125,7 @@ def locate_points(
     y: str = "LATITUDE",
     rings: str = "rings",
     bands: int = DEFAULT_BANDS,
+    max_broadcast_edges: int = BROADCAST_MAX_EDGES,
 ) -> DataFrame:
     """Add ``zones_inside`` (keys of zones strictly containing the point) and ``on_edge``.
 
@@ -84,21 +133,19 @@ def locate_points(
     any zone.  Every point is kept; points with a null coordinate get an empty
     list.
     """
+    edges = zone_edges(zones, zone_key, rings)
     height = band_height(zones, rings, bands)
-    index = guarded_broadcast(edge_band_index(zones, zone_key, height, rings))
-    px, py = F.col(x), F.col(y)
-    with_band = points.withColumn("_band", F.floor(py / F.lit(height)))
-    joined = with_band.join(index.withColumnRenamed("band", "_band"), "_band", "left")
-    edges = F.coalesce(F.col("edges"), F.array().cast("array<struct<zone:int,x1:double,y1:double,x2:double,y2:double>>"))
-    candidates = F.array_distinct(F.transform(edges, lambda e: e["zone"]))
-    inside = F.filter(
-        candidates,
-        lambda z: (F.size(F.filter(edges, lambda e: (e["zone"] == z) & _cross(e, px, py))) % 2 == 1)
-        & ~F.exists(edges, lambda e: (e["zone"] == z) & _on_edge(e, px, py)),
-    )
-    return joined.withColumns(
-        {"zones_inside": inside, "on_edge": F.exists(edges, lambda e: _on_edge(e, px, py))}
-    ).drop("_band", "edges")
+    banded = banded_edges(edges, height)
+    if banded.limit(max_broadcast_edges + 1).count() <= max_broadcast_edges:
+        located = _by_broadcast(points, banded, height, x, y)
+    else:
+        height = band_height(zones, rings, max(bands, edges.count() // EDGES_PER_BAND))
+        located = _by_shuffle(points, banded_edges(edges, height), height, x, y)
+    none = F.array().cast(located.schema["zones_inside"].dataType)
+    return located.withColumns({
+        "zones_inside": F.coalesce("zones_inside", none),
+        "on_edge": F.coalesce("on_edge", F.lit(False)),
+    })
 
 
 def point_in_polygon_join(

@@ -193,8 +193,13 @@ def person_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """merged_data as a plan (not written)."""
-    return stages.merged_data(location_table(spark, data_dir), person_table(spark, data_dir))
+    """merged_data as a plan (not written).
+
+    The cleaned persons are written once: the search for hot collisions and both
+    sides of the join that follows start from them, not from the raw lines.
+    """
+    persons = session.materialize(person_table(spark, data_dir), "person_detail")
+    return stages.merged_data(location_table(spark, data_dir), persons)
 
 
 def location_data(spark: SparkSession, data_dir: str) -> DataFrame:

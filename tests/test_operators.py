@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators import sampling, spatial
@@ -74,6 +75,32 @@ def test_point_in_polygon_treats_holes_and_edges_as_outside(spark):
     assert sorted((r.pid, r.zone) for r in joined.collect()) == [(1, 1), (4, 2)]
 
 
+@pytest.mark.parametrize("max_broadcast_edges", [1_000_000, 100])
+def test_thousands_of_zones_agree_with_a_direct_test(spark, max_broadcast_edges):
+    # 50 x 50 rhombs around whole-numbered centres, touching at their corners.
+    rhombs = {}
+    for i in range(50):
+        for j in range(50):
+            corners = [(i - 0.5, j), (i, j - 0.5), (i + 0.5, j), (i, j + 0.5), (i - 0.5, j)]
+            rhombs[i * 50 + j] = [[{"x": float(a), "y": float(b)} for a, b in corners]]
+    zones = spark.createDataFrame(list(rhombs.items()), "zone int, rings array<array<struct<x:double,y:double>>>")
+    places = [((k * 37 % 400) / 8 - 0.5, (k * 91 % 408) / 8 - 0.5) for k in range(2000)]
+    places += [places[0], (None, 1.0), (1.0, None)]
+    points = spark.createDataFrame([(k, *p) for k, p in enumerate(places)], "pid int, LONGITUDE double, LATITUDE double")
+    located = spatial.locate_points(points, zones, "zone", max_broadcast_edges=max_broadcast_edges)
+    got = {r.pid: (r.zones_inside, r.on_edge) for r in located.collect()}
+    assert len(got) == len(places)
+    for k, (x, y) in enumerate(places):
+        inside, on_edge = [], False
+        if x is not None and y is not None:
+            for i in {math.floor(x), math.ceil(x)} & set(range(50)):
+                for j in {math.floor(y), math.ceil(y)} & set(range(50)):
+                    away = abs(x - i) + abs(y - j)  # exact: all values are eighths
+                    inside += [i * 50 + j] if away < 0.5 else []
+                    on_edge |= away == 0.5
+        assert got[k] == (inside, on_edge), (x, y)
+
+
 def test_csv_round_trip_keeps_nulls_blanks_quotes_and_doubles(spark, fresh_dir):
     # Made-up text with commas, quotes, accents, blanks and the text NA.
     texts = ['a, "quoted" b', "  trailing  ", "", None, "NA", "Ñandú café", "line\nbreak"]
