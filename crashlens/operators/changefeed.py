@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crashlens.functions import labels
+from crashlens.sources import schemas
 
 UPSERT, DELETE = "upsert", "delete"
 SECONDS_PER_DAY = 86_400
@@ -67,29 +69,57 @@ def latest_messages(messages: DataFrame, key: str = "collision_id") -> DataFrame
     return messages.groupBy(key).agg(F.max_by(F.struct(*MESSAGE_COLUMNS), order).alias("m"))
 
 
-def apply_latest(reports: DataFrame, latest: DataFrame) -> DataFrame:
-    """The current crash table: reports overlaid with each collision's latest message.
+def with_latest(table: DataFrame, latest: DataFrame | None) -> DataFrame:
+    """Report columns and the latest message ``m`` of every collision of either side.
 
-    ``reports`` holds one row per COLLISION_ID (typed report columns);
-    ``latest`` one row per collision with struct ``m``.  Deletes remove the
-    collision; upserts set date, time (UTC), coordinates, counts and factors,
-    nulls included; ON_STREET_NAME stays the report's.
+    ``table`` holds distinct reports, or the result of an earlier call, whose
+    messages give way to newer ones only; ``latest`` holds one row per
+    collision with struct ``m``.  Reports without a COLLISION_ID match no message.
+    """
+    kept = ["COLLISION_ID", "CRASH_DATE", "CRASH_TIME", *MESSAGE_FIELDS, "ON_STREET_NAME"]
+    if "m" not in table.columns:
+        table = table.withColumn("m", F.lit(None).cast(StructType([schemas.CRASH_FEED[c] for c in MESSAGE_COLUMNS])))
+    if latest is None:
+        return table.select(*kept, "m")
+    new = latest.select(F.col("collision_id").alias("_id"), F.col("m").alias("_new"))
+    known = table.select(*kept, "m", (F.col("COLLISION_ID").isNull() & F.col("m").isNull()).alias("_lone"))
+    joined = known.join(new, F.col("COLLISION_ID").eqNullSafe(F.col("_id")) & ~F.col("_lone"), "full_outer")
+    is_newer = F.struct("_new.received_at", "_new.message_id") > F.struct("m.received_at", "m.message_id")
+    newest = F.when(F.col("_new").isNotNull() & (F.col("m").isNull() | is_newer), F.col("_new")).otherwise(F.col("m"))
+    return joined.withColumns({"COLLISION_ID": F.coalesce("COLLISION_ID", "_id"), "m": newest}).select(*kept, "m")
+
+
+def current_state(table: DataFrame) -> DataFrame:
+    """Every collision of ``with_latest`` as its latest message leaves it, with a flag ``withdrawn``.
+
+    Upserts set date, time (UTC), coordinates, counts and factors, nulls
+    included; deletes leave them null.  ON_STREET_NAME stays the report's.
     """
-    r = reports.select(
-        "COLLISION_ID", "CRASH_DATE", "CRASH_TIME", *MESSAGE_FIELDS, "ON_STREET_NAME"
-    )
-    l = latest.select(F.col("collision_id").alias("COLLISION_ID"), "m")
-    joined = r.join(l, "COLLISION_ID", "full_outer")
     has_msg = F.col("m").isNotNull()
+    withdrawn = has_msg & F.col("m.op").eqNullSafe(F.lit(DELETE))
+
+    def value(column: str, from_message: Column) -> Column:
+        return F.when(~has_msg, F.col(column)).when(~withdrawn, from_message)
+
     values = {
-        "CRASH_DATE": F.when(has_msg, utc_date(F.col("m.crash_ts"))).otherwise(F.col("CRASH_DATE")),
-        "CRASH_TIME": F.when(has_msg, utc_time_text(F.col("m.crash_ts"))).otherwise(F.col("CRASH_TIME")),
-        **{c: F.when(has_msg, F.col("m")[f]).otherwise(F.col(c)) for c, f in MESSAGE_FIELDS.items()},
+        "CRASH_DATE": value("CRASH_DATE", utc_date(F.col("m.crash_ts"))),
+        "CRASH_TIME": value("CRASH_TIME", utc_time_text(F.col("m.crash_ts"))),
+        **{c: value(c, F.col("m")[f]) for c, f in MESSAGE_FIELDS.items()},
         "last_message_id": F.col("m.message_id"),
         "last_received_at": F.col("m.received_at"),
+        "withdrawn": withdrawn,
     }
-    kept = joined.filter(~has_msg | (F.col("m.op") != F.lit(DELETE)))
-    return kept.withColumns(values).select(*CURRENT_COLUMNS)
+    return table.withColumns(values).select(*CURRENT_COLUMNS, "withdrawn")
+
+
+def surviving(table: DataFrame) -> DataFrame:
+    """The current crash table: ``current_state`` without the withdrawn collisions."""
+    return current_state(table).filter(~F.col("withdrawn")).drop("withdrawn")
+
+
+def apply_latest(reports: DataFrame, latest: DataFrame) -> DataFrame:
+    """The current crash table: distinct reports overlaid with each collision's latest message."""
+    return surviving(with_latest(reports, latest))
 
 
 def latest_severity(latest: DataFrame) -> DataFrame:

@@ -8,6 +8,11 @@ the cleaning chain.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from dataclasses import dataclass
+
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,7 @@ from crashlens import session
 from crashlens.functions import calendar, labels
 from crashlens.operators import encoding, metrics, models, sampling, smote
 from crashlens.plans.cleaning import merged_table
-from crashlens.sources import schemas
+from crashlens.sources import schemas, tables
 
 SAMPLE_CAP = 50_000
 SEED = 42
@@ -141,10 +146,61 @@ def logistic_predictions(balanced: DataFrame, test: DataFrame) -> DataFrame:
     return _fit_predict(models.logistic_regression(n), balanced, test)
 
 
+@dataclass
+class SavedForest:
+    """The full-depth severity forest, the label codes it was trained with, and its held-out rows."""
+
+    model: RandomForestClassificationModel
+    label_codes: DataFrame
+    test: DataFrame
+
+
+def _forest_note(spark: SparkSession, data_dir: str) -> str:
+    return posixpath.join(session.table_dir(spark, data_dir, "severity_forest"), "saved.json")
+
+
+def _forest_input(spark: SparkSession, data_dir: str) -> dict:
+    names = ("crash_records", "person_records", "borough_zones")
+    return session.input_files(spark, *(tables.table_path(data_dir, name) for name in names))
+
+
+def train_forest(spark: SparkSession, data_dir: str) -> SavedForest:
+    """Train the full-depth forest and save it, with its label codes and test rows, as the current one."""
+    files = _forest_input(spark, data_dir)
+    rows, train, test = _sides(spark, data_dir)
+    folder = session.table_dir(spark, data_dir, "severity_forest", uuid.uuid4().hex)
+    models.fit(models.random_forest(models.FULL_DEPTH, seed=SEED), train).write().save(f"{folder}/model")
+    session.write_table(encoding.label_dictionary(rows, schemas.ENCODED_COLUMNS), f"{folder}/label_codes")
+    session.write_table(test, f"{folder}/test_rows")
+    session.write_note(spark, _forest_note(spark, data_dir), {"input": files, "folder": folder})
+    return load_forest(spark, data_dir)
+
+
+def load_forest(spark: SparkSession, data_dir: str) -> SavedForest:
+    """The saved forest of this input; trained first if there is none or the input has changed."""
+    note = session.read_note(spark, _forest_note(spark, data_dir))
+    if note is None or note["input"] != _forest_input(spark, data_dir):
+        return train_forest(spark, data_dir)
+    folder = note["folder"]
+    return SavedForest(
+        RandomForestClassificationModel.load(f"{folder}/model"),
+        spark.read.parquet(f"{folder}/label_codes"),
+        spark.read.parquet(f"{folder}/test_rows"),
+    )
+
+
 def random_forest_full_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """100-tree forest of depth up to 30 on the original training rows; test-row predictions."""
-    _, train, test = _sides(spark, data_dir)
-    return forest_predictions(train, test)
+    """Train and save a 100-tree forest of depth up to 30; returns its test-row predictions."""
+    forest = train_forest(spark, data_dir)
+    return models.predict(forest.model, forest.test, ["UNIQUE_ID"])
+
+
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten features by their mean decrease in impurity in the saved full-depth forest."""
+    importances = load_forest(spark, data_dir).model.featureImportances.toArray().tolist()
+    ranked = sorted(zip(schemas.FEATURE_COLUMNS, importances, strict=True), key=lambda x: -x[1])
+    rows = [(name, value, i + 1) for i, (name, value) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
 def random_forest_smote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,16 +278,12 @@ def severity_model_evaluation_grouped(spark: SparkSession, data_dir: str) -> Dat
 
 
 def score_all_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every encodable merged row scored by the full-depth forest, codes decoded to labels."""
-    merged = merged_input(spark, data_dir)
-    rows = session.materialize(model_rows(merged), "location_model_data")
-    split = split_rows(rows).select("UNIQUE_ID", "is_test")
-    train = features_of(rows).join(split.filter(~F.col("is_test")), "UNIQUE_ID").drop("is_test")
-    model = models.fit(models.random_forest(models.FULL_DEPTH, seed=SEED), train)
-    dictionary = encoding.label_dictionary(rows, schemas.ENCODED_COLUMNS)
-    encoded = encoding.encode(merged, dictionary, schemas.ENCODED_COLUMNS, how="inner")
+    """Every encodable merged row scored by the saved full-depth forest, codes decoded to labels."""
+    forest = load_forest(spark, data_dir)
+    dictionary = forest.label_codes
+    encoded = encoding.encode(merged_table(spark, data_dir), dictionary, schemas.ENCODED_COLUMNS, how="inner")
     encoded = encoded.withColumns(calendar.calendar_columns("CRASH_DATE"))
-    preds = models.predict(model, features_of(encoded), ["UNIQUE_ID"])
+    preds = models.predict(forest.model, features_of(encoded), ["UNIQUE_ID"])
     decoded = encoding.decode(preds, dictionary, "ACCIDENT_SEVERITY", "prediction", "predicted_severity")
     truth = encoding.decode(decoded, dictionary, "ACCIDENT_SEVERITY", "label", "ACCIDENT_SEVERITY")
     return truth.select(

@@ -1,0 +1,81 @@
+"""A crash table in files that micro-batches change in place of a rewrite.
+
+The rows are spread over buckets by their collision.  A change writes new files
+for the buckets that it touches and then replaces one small note, which names the
+current folder of every bucket and the last batch applied.  Readers follow the
+note: they see the table before a batch or after it, never in between.  A batch
+that is delivered again after a stop is recognised by its number and skipped.
+
+Withdrawn collisions stay in the table with their last message, so that an older
+message that arrives later cannot revive them.  Folders that the note no longer
+names are not deleted: a reader may still be using them.
+"""
+
+from __future__ import annotations
+
+import json
+import posixpath
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from crashlens import session
+from crashlens.operators import changefeed
+
+BUCKETS = 64
+
+
+class CrashTable:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
+        self.spark = spark
+        self.root = root
+        self.buckets = buckets
+        self.note = posixpath.join(root, "current.json")
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder; returns the folder of each bucket found in them."""
+        folder = posixpath.join(self.root, "versions", uuid.uuid4().hex)
+        bucket = F.pmod(F.xxhash64("COLLISION_ID"), F.lit(self.buckets)).cast("int")
+        rows = rows.withColumn("bucket", bucket).repartition("bucket")
+        rows.write.partitionBy("bucket").parquet(folder)
+        written = self.spark.read.schema(rows.schema).parquet(folder)
+        # One row per bucket at most.
+        return {str(x["bucket"]): f"{folder}/bucket={x['bucket']}" for x in written.select("bucket").distinct().collect()}
+
+    def _read(self, note: dict, buckets: list[str]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(note["schema"]))
+        folders = [note["folders"][b] for b in buckets if b in note["folders"]]
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def start(self, reports: DataFrame) -> None:
+        """Fill the table from distinct reports, unless it exists already."""
+        if session.read_note(self.spark, self.note) is None:
+            rows = changefeed.with_latest(reports, None)
+            note = {"batch": -1, "schema": rows.schema.json(), "folders": self._write(rows)}
+            session.write_note(self.spark, self.note, note)
+
+    def last_batch(self) -> int:
+        """Number of the last batch applied, or -1."""
+        return session.read_note(self.spark, self.note)["batch"]
+
+    def upsert(self, latest: DataFrame, batch_id: int) -> None:
+        """Apply one latest message per collision; does nothing if the batch has been applied."""
+        note = session.read_note(self.spark, self.note)
+        if note["batch"] >= batch_id:
+            return
+        latest = session.materialize(latest, f"batch_{batch_id}")
+        bucket = F.pmod(F.xxhash64("collision_id"), F.lit(self.buckets))
+        touched = [str(x["bucket"]) for x in latest.select(bucket.alias("bucket")).distinct().collect()]
+        if touched:
+            old = self._read(note, touched)
+            note["folders"].update(self._write(changefeed.with_latest(old, latest)))
+        note["batch"] = batch_id
+        session.write_note(self.spark, self.note, note)
+
+    def rows(self) -> DataFrame:
+        """Every collision with its report fields and its latest message ``m``, withdrawn ones included."""
+        note = session.read_note(self.spark, self.note)
+        return self._read(note, list(note["folders"]))

@@ -28,6 +28,7 @@ from crashlens import session
 from crashlens.operators import changefeed
 from crashlens.plans import inputs
 from crashlens.sources import schemas, tables
+from crashlens.streaming.crash_table import CrashTable
 
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LATE_WINDOW_WATERMARK = "7 days"
@@ -57,19 +58,22 @@ FROM latest GROUP BY 1, 2
 """
 
 
-def stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
+def stream_root(spark: SparkSession, data_dir: str, job: str, base: tuple[str, ...] = ()) -> str:
     """Folder of a job's checkpoint and output.
 
     A file stream never reads a file name twice.  The folder's record holds the size and time
     of each input file; when a known file has changed, the job starts afresh in a new
     sub-folder.  New files beside the known ones are read as the stream's next input.
+    ``base`` names tables that the job reads once at its start: any change to them starts it afresh.
     """
     root = session.table_dir(spark, data_dir, "streams", job)
     note = posixpath.join(root, "input.json")
     files = session.input_files(spark, tables.table_path(data_dir, "crash_feed"))
-    record = session.read_note(spark, note) or {"start": 0, "files": {}}
-    if any(files.get(name, seen) != seen for name, seen in record["files"].items()):
-        record = {"start": record["start"] + 1, "files": {}}
+    base_files = session.input_files(spark, *(tables.table_path(data_dir, name) for name in base))
+    record = session.read_note(spark, note) or {"start": 0, "files": {}, "base": base_files}
+    changed = any(files.get(name, seen) != seen for name, seen in record["files"].items())
+    if changed or record["base"] != base_files:
+        record = {"start": record["start"] + 1, "files": {}, "base": base_files}
     if not files.keys() <= record["files"].keys() or not record["files"]:
         record["files"].update(files)
         session.write_note(spark, note, record)
@@ -128,7 +132,7 @@ def feed_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.CRASH_FEED).parquet(out)
 
 
-# --- latest-message log: crash_feed_ingest_stream, feed_current_daily_severity ------------------
+# --- crash table and latest-message log ---------------------------------------------------------
 
 def _write_latest(log_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -137,10 +141,11 @@ def _write_latest(log_dir: str):
     return write
 
 
-def run_latest_log(spark: SparkSession, data_dir: str, job: str, max_files_per_trigger: int | None = None) -> str:
+def run_latest_log(spark: SparkSession, data_dir: str, job: str, max_files_per_trigger: int | None = None,
+                   base: tuple[str, ...] = ()) -> str:
     """Stream the feed into a per-batch log of latest messages per collision; returns the log folder."""
     _use_rocksdb(spark)
-    root = stream_root(spark, data_dir, job)
+    root = stream_root(spark, data_dir, job, base)
     log_dir = posixpath.join(root, "latest_log")
     writer = (
         distinct_messages(feed_stream(spark, data_dir, max_files_per_trigger)).writeStream
@@ -156,21 +161,51 @@ def fold_latest_log(spark: SparkSession, log_dir: str) -> DataFrame:
     if not session.exists(spark, log_dir):
         empty = spark.createDataFrame([], schemas.CRASH_FEED)
         return changefeed.latest_messages(empty)
-    log = spark.read.parquet(log_dir)
+    return fold_latest(spark.read.parquet(log_dir))
+
+
+def fold_latest(log: DataFrame) -> DataFrame:
+    """One row per collision: the latest of the log's messages."""
     order = F.struct(F.col("m.received_at"), F.col("m.message_id"))
     return log.groupBy("collision_id").agg(F.max_by("m", order).alias("m"))
 
 
+def run_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> CrashTable:
+    """Stream the feed into the crash table, batch by batch; returns the table."""
+    _use_rocksdb(spark)
+    root = stream_root(spark, data_dir, "crash_feed_ingest_stream", ("crash_records",))
+    table = CrashTable(spark, posixpath.join(root, "crash_table"))
+    table.start(inputs.crash_reports(spark, data_dir))
+    writer = (
+        distinct_messages(feed_stream(spark, data_dir, max_files_per_trigger)).writeStream
+        .foreachBatch(lambda batch, batch_id: table.upsert(changefeed.latest_messages(batch), batch_id))
+        .option("checkpointLocation", posixpath.join(root, "checkpoint"))
+    )
+    _run(writer)
+    return table
+
+
 def crash_feed_ingest_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The crash table kept current by the streamed feed; written as a snapshot, replacing the last one.
+    """The crash table, filled from the distinct reports and kept current by the streamed feed."""
+    return changefeed.surviving(run_ingest(spark, data_dir, max_files_per_trigger).rows())
+
+
+def crash_feed_compaction(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fold the log of latest messages into a crash snapshot, withdrawn collisions included.
 
-    The base is the distinct crash reports; the stream's latest-message log
-    is folded over it with the latest-wins rule.
+    The snapshot remembers the last log batch it covers.  Later runs read only
+    newer batches, so reads stay bounded as the log grows.
     """
-    log_dir = run_latest_log(spark, data_dir, "crash_feed_ingest_stream", max_files_per_trigger)
-    current = changefeed.apply_latest(inputs.crash_reports(spark, data_dir), fold_latest_log(spark, log_dir))
-    return session.write_table(current, posixpath.join(stream_root(spark, data_dir, "crash_feed_ingest_stream"),
-                                                       "crash_table"))
+    job = "crash_feed_compaction"
+    log_dir = run_latest_log(spark, data_dir, job, max_files_per_trigger, ("crash_records",))
+    table = CrashTable(spark, posixpath.join(posixpath.dirname(log_dir), "snapshot"))
+    table.start(inputs.crash_reports(spark, data_dir))
+    if session.exists(spark, log_dir):
+        fresh = spark.read.parquet(log_dir).filter(F.col("batch_id") > table.last_batch())
+        newest = fresh.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            table.upsert(fold_latest(fresh.filter(F.col("batch_id") <= newest)), newest)
+    return changefeed.current_state(table.rows())
 
 
 def feed_current_daily_severity(spark: SparkSession, data_dir: str,

@@ -7,10 +7,13 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from crashlens.operators import changefeed
-from crashlens.plans import feed
+from crashlens.plans import feed, inputs
 from crashlens.sources import schemas
 from crashlens.streaming import feed as feed_streams
+from crashlens.streaming.crash_table import CrashTable
 
 UTC = dt.timezone.utc
 
@@ -127,6 +130,44 @@ def test_stream_resumes_after_stop_and_matches_batch_merge(spark, fresh_dir):
     assert streamed == expected
 
 
+def test_crash_table_is_right_after_each_batch_and_a_stop(spark, fresh_dir):
+    reports = spark.createDataFrame([(1,), (2,), (77,), (None,)], "COLLISION_ID bigint")
+    for field in schemas.CRASH_RECORDS.fields[1:]:
+        reports = reports.withColumn(field.name, F.lit(None).cast(field.dataType))
+    reports.write.parquet(f"{fresh_dir}/crash_records.parquet")
+    typed = inputs.crash_reports(spark, fresh_dir)
+    sent = []
+    for i, one in enumerate(MESSAGES):
+        sent.append(one)
+        arrived = spark.createDataFrame([one], schemas.CRASH_FEED).coalesce(1)
+        arrived.write.mode("append").parquet(f"{fresh_dir}/crash_feed.parquet")
+        if i % 4 == 3 or i == len(MESSAGES) - 1:
+            table = feed_streams.run_ingest(spark, fresh_dir, max_files_per_trigger=1)
+            latest = changefeed.latest_messages(spark.createDataFrame(sent, schemas.CRASH_FEED))
+            expected = sorted(changefeed.apply_latest(typed, latest).collect(), key=str)
+            assert sorted(changefeed.surviving(table.rows()).collect(), key=str) == expected
+            snapshot = feed_streams.crash_feed_compaction(spark, fresh_dir)
+            assert sorted(snapshot.filter("not withdrawn").drop("withdrawn").collect(), key=str) == expected
+    # A batch that is delivered again after a stop changes nothing.
+    table.upsert(changefeed.latest_messages(spark.createDataFrame(MESSAGES[:1], schemas.CRASH_FEED)), table.last_batch())
+    assert sorted(changefeed.surviving(table.rows()).collect(), key=str) == expected
+
+
+def test_an_older_message_revives_no_withdrawn_collision(spark, fresh_dir):
+    def latest(*messages):
+        return changefeed.latest_messages(spark.createDataFrame(list(messages), schemas.CRASH_FEED))
+
+    empty = spark.createDataFrame([], schemas.CRASH_RECORDS)
+    table = CrashTable(spark, f"{fresh_dir}/table", buckets=4)
+    table.start(empty)
+    table.upsert(latest(message(1, 5, "delete", ts(9))), 0)
+    table.upsert(latest(message(2, 5, "upsert", ts(3))), 1)
+    state = changefeed.current_state(table.rows()).collect()
+    assert [(r.COLLISION_ID, r.withdrawn, r.last_message_id) for r in state] == [(5, True, 1)]
+    table.upsert(latest(message(3, 5, "upsert", ts(10))), 2)
+    assert [r.last_message_id for r in changefeed.surviving(table.rows()).collect()] == [3]
+
+
 def test_dedup_stream_passes_each_message_once(spark, fresh_dir):
     os.makedirs(os.path.join(fresh_dir, "crash_feed.parquet"))
     _write_feed_files(spark, fresh_dir, [MESSAGES[:5], MESSAGES[5:], MESSAGES[2:7]])
