@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.wordhash import Words, text_slices
+from crashlens.llm.wordhash import Words, limit_batches, text_slices
 from crashlens.session import materialize
 
 BACKOFF = 0.4
@@ -83,6 +83,7 @@ def scores(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     out, so their names do not matter.
     """
     spark = df.sparkSession
+    limit_batches(spark)
     docs = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     words = materialize(counted(docs, lambda x: x.hashes().view(np.int64)), "words")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.llm.tokens import ColumnEncoder, runs
-from crashlens.llm.wordhash import binary_column, text_slices
+from crashlens.llm.wordhash import binary_column, limit_batches, text_slices
 
 # How text is split before merging, for the vocabulary of 50,256 byte-level ranks.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -185,6 +185,7 @@ def encode(
     Every row stays, with all its columns; a column already named ``ids`` is replaced.  A
     null or empty text gives empty ids.  The rank file is read here and sent with the tasks.
     """
+    limit_batches(df.sparkSession)
     rank_file = df.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     @F.arrow_udf(T.BinaryType())
@@ -199,6 +200,7 @@ def encode(
 
 def decode(df: DataFrame, rank_path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
     """Add ``out``: the bytes that the ids stand for.  Null ids give no bytes."""
+    limit_batches(df.sparkSession)
     rank_file = df.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     @F.arrow_udf(T.BinaryType())

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import components
-from crashlens.llm.wordhash import WORD_BASE, SpanHasher, TextSlice, binary_column, mix, text_slices
+from crashlens.llm.wordhash import WORD_BASE, SpanHasher, TextSlice, binary_column, limit_batches, mix, text_slices
 from crashlens.operators.joins import guarded_broadcast
 from crashlens.session import materialize
 
@@ -249,6 +249,7 @@ def similar_groups(
     The key must be unique and not null.  Null, empty and blank texts have an empty set and
     link with nothing.  Other columns of the input are left out, so their names do not matter.
     """
+    limit_batches(df.sparkSession)
     docs = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     summary = materialize(summaries(docs, words_per_ngram), "summaries")
     classes = summary.filter("size > 0").groupBy("size", "f1", "f2").agg(F.min("key").alias("first"))

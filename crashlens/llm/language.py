@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.wordhash import mix, text_slices
+from crashlens.llm.wordhash import limit_batches, mix, text_slices
 
 COLUMNS = 1 << 16
 LONGEST = 3
@@ -99,6 +99,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     are taken on every run.  Languages share one prior: how common a language is among the
     labels does not count.  Without labelled rows every text is unknown.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.filter("text is not null and lang is not null")
     sizes = {x["lang"]: x["n"] for x in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -138,6 +139,7 @@ def identify(df: DataFrame, model: Model, text: str = "text", lang: str = "lang_
     All rows and columns stay; columns already named ``lang`` or ``score`` are replaced.  A
     text that is null or has no letter is ``und`` with score 0.
     """
+    limit_batches(df.sparkSession)
     sent = df.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang:string,score:double>")

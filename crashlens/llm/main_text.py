@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.llm.wordhash import limit_batches
+
 # Elements whose content is never main text.
 SKIPPED = frozenset(
     "script style head noscript template iframe object svg math canvas nav footer aside form button select "
@@ -196,6 +198,7 @@ def extract(df: DataFrame, page: str = "html", out: str = "text") -> DataFrame:
     All rows and columns stay; a column already named ``out`` is replaced.  A null or empty
     page, or one without main text, gives an empty text.
     """
+    limit_batches(df.sparkSession)
 
     @F.arrow_udf("string")
     def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.tokens import library_encoder, read_tokenizer, runs
-from crashlens.llm.wordhash import binary_column, text_slices
+from crashlens.llm.wordhash import binary_column, limit_batches, text_slices
 from crashlens.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -81,6 +81,7 @@ def pack(
     other without a gap.  Repeated rows are packed once each.  Other columns of the input
     are left out, so their names do not matter.
     """
+    limit_batches(df.sparkSession)
     tokenized = materialize(tokenize(df, key, text, tokenizer_path, end_id), "tokens")
     placed = tokenized.join(F.broadcast(partition_starts(tokenized)), "part").withColumn(
         "stream_start", F.col("part_start") + F.col("before")

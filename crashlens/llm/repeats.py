@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.tokens import runs
-from crashlens.llm.wordhash import WORD_BASE, SpanHasher, Words, binary_column, text_slices
+from crashlens.llm.wordhash import WORD_BASE, SpanHasher, Words, binary_column, limit_batches, text_slices
 from crashlens.session import materialize
 
 WINDOW_WORDS = 50
@@ -162,6 +162,7 @@ def remove_repeats(
     window keep all words.  A passage repeated inside one document only is kept.  All rows
     and columns stay; a column already named ``out`` is replaced.
     """
+    limit_batches(df.sparkSession)
     found = covered_windows(df.select(F.col(key).alias("key"), F.col(text).alias("text")), window, seed)
     lists = found.groupBy("key").agg(F.collect_list(F.struct("first", "windows")).alias("covered"))
     # Joined under names of their own, so that no column of the input clashes.

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.packing import append_id, partition_starts
 from crashlens.llm.tokens import library_encoder, read_tokenizer
+from crashlens.llm.wordhash import limit_batches
 
 HEAD = struct.Struct("<QI")
 KEY = struct.Struct("<qB")
@@ -87,6 +88,7 @@ def write_token_files(
     rows with equal keys each get a record, in any order among themselves.  Other columns
     of the input are left out.  Ids take 2 bytes where all ids of a record are under 65,536.
     """
+    limit_batches(df.sparkSession)
     tokenizer = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     ordered = (
         df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))

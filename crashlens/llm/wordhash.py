@@ -17,9 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 500_000
 SLICE_TEXTS = 4096
+# Texts travel to Python in batches of about this size.
+BATCH_BYTES = 4_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
@@ -101,6 +105,16 @@ class Words:
         return SpanHasher(data.astype(np.uint64) + np.uint64(1), BYTE_BASE).spans(self.starts, self.ends)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Limit the bytes of each batch sent to Python, unless the session has a limit of its own.
+
+    Spark's default lets 10,000 texts or 64 MB through at once, which an executor holds several
+    times over for every core.
+    """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a string or binary column into slices; a null counts as an empty value."""
     if isinstance(column, pa.ChunkedArray):
