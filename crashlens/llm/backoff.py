@@ -5,10 +5,11 @@ word's count; if no other document has the pair, it is 0.4 times the word's own
 corpus.  A document's own pairs do not count for it, so text that nothing else resembles
 scores low and repeated text scores high.
 
-Word counts and pair counts are tables that grow with the corpus, partitioned by a hash of
-the pair.  Words too rare for the vocabulary share one entry.  Frequent pairs, of which
-there can only be so many, are looked up while a document is read; all others are joined to
-the count table and summed per document, so no pair's rows meet in one task.
+Word counts and pair counts are tables that grow with the corpus; every word and every pair
+has its own count there, under its hash.  Frequent words and pairs, of which there can only
+be so many, are looked up in lists that every task holds; all others are joined to the
+tables and summed per document, so no word's or pair's rows meet in one task.  How long the
+lists are changes the work, not the scores.
 """
 
 from __future__ import annotations
@@ -17,17 +18,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.wordhash import Words, limit_batches, text_slices
+from crashlens.llm.wordhash import TextSlice, Words, limit_batches, text_slices
 from crashlens.session import materialize
 
 BACKOFF = 0.4
 # Words and pairs with at least one in so many of all occurrences; this bounds both lists.
 VOCABULARY = 300_000
 FREQUENT_PAIRS = 300_000
-RARE, START = 0, 1  # ids of all rare words together, and of the start of a document
+START = 0  # id of the start of a document; those of the frequent words follow
+HASHED = -1 << 63  # the sign bit tells hashes from ids
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,14 +48,31 @@ def look_up(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == values, at, -1)
 
 
-def word_pairs(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """Each word with the one before it, as two ids in one 64-bit value."""
-    ids = look_up(words.hashes(), vocabulary) + 2
-    ids[ids == 1] = RARE
-    before = np.empty_like(ids)
-    before[1:] = ids[:-1]
+def word_hashes(words: Words) -> np.ndarray:
+    """Each word's hash, as a negative number."""
+    return words.hashes().view(np.int64) | HASHED
+
+
+def word_pairs(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word with the one before it: the pair, the word before, the word.
+
+    A word is its id if it is in the vocabulary, else its hash.  A pair is its two ids in one
+    64-bit value, or a mix of both words if one has no id; ``pair_column`` does the same.
+    """
+    hashes = word_hashes(words)
+    at = look_up(hashes, vocabulary)
+    word = np.where(at >= 0, at + START + 1, hashes)
+    before = np.empty_like(word)
+    before[1:] = word[:-1]
     before[words.offsets[:-1][np.diff(words.offsets) > 0]] = START
-    return before << 32 | ids
+    return np.where((before | word) < 0, (before ^ word << 1) | HASHED, before << 32 | word), before, word
+
+
+def pair_column() -> Column:
+    """The pair of the columns before and word."""
+    before, word = F.col("before"), F.col("word")
+    mixed = before.bitwiseXOR(F.shiftleft(word, 1)).bitwiseOR(F.lit(HASHED))
+    return F.when(before.bitwiseOR(word) < 0, mixed).otherwise(F.shiftleft(before, 32).bitwiseOR(word))
 
 
 def counted(docs: DataFrame, values: Callable[[Words], np.ndarray]) -> DataFrame:
@@ -67,6 +87,17 @@ def counted(docs: DataFrame, values: Callable[[Words], np.ndarray]) -> DataFrame
     return docs.select("text").mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
 
 
+def written(counts: DataFrame, name: str) -> DataFrame:
+    """The counts, written and read back; their shuffle files, larger than the table, go at once."""
+    conf = counts.sparkSession.conf
+    usual = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(counts, name)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, usual)
+
+
 def frequent(counts: DataFrame, total: int, at_most: int) -> tuple[np.ndarray, np.ndarray]:
     """Values with one in ``at_most`` of all occurrences, sorted, and their counts."""
     table = counts.filter(F.col("n") >= max(2, -(-total // at_most))).toPandas()
@@ -86,64 +117,70 @@ def scores(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     limit_batches(spark)
     docs = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
-    words = materialize(counted(docs, lambda x: x.hashes().view(np.int64)), "words")
+    words = written(counted(docs, word_hashes), "words")
     total = words.agg(F.sum("n")).first()[0] or 0
-    hashes, n_known = frequent(words, total, VOCABULARY)
-    order = np.argsort(hashes.view(np.uint64))
-    vocabulary = spark.sparkContext.broadcast(hashes.view(np.uint64)[order])
-    # Occurrences by id: rare words, document starts, then the vocabulary.
-    occurrences = np.concatenate([[max(1, total - int(n_known.sum())), max(1, docs.count())], n_known[order]])
-    occurrences = spark.sparkContext.broadcast(occurrences)
-
-    pairs = materialize(counted(docs, lambda x: word_pairs(x, vocabulary.value)), "pairs")
-    often = spark.sparkContext.broadcast(frequent(pairs, total, FREQUENT_PAIRS))
+    known_words, n_words = frequent(words, total, VOCABULARY)
+    vocabulary = spark.sparkContext.broadcast(known_words)
+    occurrences = spark.sparkContext.broadcast(np.append(docs.count(), n_words))  # by id
 
-    def log_scores(pair: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Log score of each pair that occurs ``others`` times in other documents."""
-        first, second = occurrences.value[pair >> 32], occurrences.value[pair & 0xFFFFFFFF]
-        return np.log(np.where(others > 0, others / first, BACKOFF * second / total))
+    # A pair that is not in the table occurs once.
+    pairs = written(counted(docs, lambda x: word_pairs(x, vocabulary.value)[0]).filter("n > 1"), "pairs")
+    often = spark.sparkContext.broadcast(frequent(pairs, total, FREQUENT_PAIRS))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document with its frequent pairs' score, then a row per rare pair."""
-        known, n_often = often.value
+    def document_pairs(texts: TextSlice, own: Words) -> tuple[np.ndarray, ...]:
+        """Text, occurrences there, pair, word before and word of each text's different pairs; place among the frequent."""
+        doc = np.repeat(np.arange(len(texts.offsets) - 1), np.diff(own.offsets))
+        pair, before, word = word_pairs(own, vocabulary.value)
+        order = np.lexsort((pair, doc))
+        doc, pair = doc[order], pair[order]
+        starts = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (doc[1:] != doc[:-1]))[: len(pair)])
+        times, first = np.diff(np.append(starts, len(pair))), order[starts]
+        return doc[starts], times, pair[starts], before[first], word[first], look_up(pair[starts], often.value[0])
+
+    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per document: its words, and the score of its frequent pairs whose words are frequent too."""
         for batch in batches:
             for texts in text_slices(batch["text"]):
                 own = texts.words()
                 n = len(texts.offsets) - 1
-                doc = np.repeat(np.arange(n), np.diff(own.offsets))
-                pair = word_pairs(own, vocabulary.value)
-                order = np.lexsort((pair, doc))
-                doc, pair = doc[order], pair[order]
-                new = np.append(True, (pair[1:] != pair[:-1]) | (doc[1:] != doc[:-1]))[: len(pair)]
-                starts = np.flatnonzero(new)
-                doc, pair, times = doc[starts], pair[starts], np.diff(np.append(starts, len(pair)))
-                at = look_up(pair, known)
-                here = at >= 0
-                part = times[here] * log_scores(pair[here], n_often[at[here]] - times[here]) if here.any() else []
-                base = np.bincount(doc[here], part, minlength=n) if here.any() else np.zeros(n)
-                rest = ~here
-                n_rest = int(rest.sum())
-                keys = batch["key"].take(pa.array(np.concatenate([np.arange(n), doc[rest]]) + texts.first))
-                columns = [
-                    keys,
-                    pa.array(np.concatenate([np.diff(own.offsets), times[rest]])),
-                    pa.array(np.append(np.full(n, -1), pair[rest])),
-                    pa.array(np.append(base, np.zeros(n_rest))),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "times", "pair", "score"])
-
-    @F.arrow_udf("double")
-    def rare_scores(pair: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(log_scores(pair.to_numpy(), others.to_numpy()))
+                doc, times, pair, _, _, at = document_pairs(texts, own)
+                here = (at >= 0) & (pair >= 0)
+                doc, times, pair = doc[here], times[here], pair[here]
+                others = often.value[1][at[here]] - times if len(doc) else times
+                first, second = occurrences.value[pair >> 32], occurrences.value[pair & 0xFFFFFFFF]
+                part = times * np.log(np.where(others > 0, others / first, BACKOFF * second / max(1, total)))
+                keys = batch["key"].slice(texts.first, n)
+                score = np.bincount(doc, part, minlength=n).astype(float)
+                yield pa.RecordBatch.from_arrays([keys, pa.array(np.diff(own.offsets)), pa.array(score)], ["key", "n_words", "score"])
+
+    def list_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each other pair of a document."""
+        for batch in batches:
+            for texts in text_slices(batch["text"]):
+                doc, times, pair, before, word, at = document_pairs(texts, texts.words())
+                rest = (at < 0) | (pair < 0)
+                keys = batch["key"].take(pa.array(doc[rest] + texts.first))
+                columns = [keys, *(pa.array(x[rest]) for x in (times, before, word))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "times", "before", "word"])
+
+    @F.arrow_udf("long")
+    def known_count(word: pa.Array) -> pa.Array:
+        return pa.array(occurrences.value[word.to_numpy()])
 
     key_type = docs.schema["key"].dataType.simpleString()
-    rows = docs.mapInArrow(read, f"key {key_type}, times long, pair long, score double")
-    rows = materialize(rows, "document_pairs")
-    joined = rows.filter("pair >= 0").join(pairs, F.col("pair") == F.col("value"))
-    rare = joined.select("key", (F.col("times") * rare_scores("pair", F.col("n") - F.col("times"))).alias("score"))
-    whole = rows.filter("pair < 0").select("key", "score", F.col("times").alias("n_words"))
+    whole = docs.mapInArrow(score_frequent, f"key {key_type}, n_words long, score double")
+    rest = docs.mapInArrow(list_others, f"key {key_type}, times long, before long, word long")
+    others = F.coalesce(F.col("n"), F.col("times")) - F.col("times")
+    counted_word = F.when(others > 0, F.col("before")).otherwise(F.col("word")).alias("counted")
+    rest = rest.join(pairs, pair_column() == F.col("value"), "left").select("key", "times", others.alias("others"), counted_word)
+    # The score needs the count of one word: the one before, or the word itself if no other document has the pair.
+    rest = (
+        rest.filter("counted >= 0").withColumn("n", known_count("counted"))
+        .unionByName(rest.filter("counted < 0").join(words, F.col("counted") == F.col("value")).drop("value"))
+    )
+    share = F.when(F.col("others") > 0, F.col("others") / F.col("n")).otherwise(BACKOFF * F.col("n") / max(1, total))
     return (
-        whole.unionByName(rare, allowMissingColumns=True)
+        whole.unionByName(rest.select("key", (F.col("times") * F.ln(share)).alias("score")), allowMissingColumns=True)
         .groupBy("key")
         .agg(F.coalesce(F.sum("n_words"), F.lit(0)).alias("n_words"), F.sum("score").alias("log_score"))
         .select(F.col("key").alias(key), "n_words", "log_score", F.try_divide("log_score", "n_words").alias("mean_log_score"))

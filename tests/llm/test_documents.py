@@ -82,14 +82,13 @@ def test_repeats_equal_a_window_search(documents, rows):
         assert row["key"] == "k"
 
 
-def test_backoff_scores_equal_a_direct_count(documents, rows, monkeypatch):
-    monkeypatch.setattr(backoff, "VOCABULARY", 500)
-    monkeypatch.setattr(backoff, "FREQUENT_PAIRS", 500)
+@pytest.mark.parametrize("frequent", [50, 500, 300_000])
+def test_backoff_scores_equal_a_direct_count(documents, rows, monkeypatch, frequent):
+    monkeypatch.setattr(backoff, "VOCABULARY", frequent)
+    monkeypatch.setattr(backoff, "FREQUENT_PAIRS", frequent)
     words = {i: WORD.findall(text or "") for i, text in rows}
-    counts = collections.Counter(x for own in words.values() for x in own)
-    total = sum(counts.values())
-    known = {x for x, n in counts.items() if n >= max(2, -(-total // 500))}
-    words = {i: ["<start>", *(x if x in known else "<rare>" for x in own)] for i, own in words.items()}
+    total = sum(map(len, words.values()))
+    words = {i: ["<start>", *own] for i, own in words.items()}
     single = collections.Counter(x for own in words.values() for x in own)
     pairs = collections.Counter(x for own in words.values() for x in zip(own, own[1:], strict=False))
     for row in backoff.scores(documents).collect():
