@@ -22,14 +22,28 @@ CLEAR_LANGUAGE = 0.5
 
 
 def with_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or a clear language; fill in missing language labels."""
-    found = language.identify(docs, language.fit(docs), lang="_predicted", score="_certainty")
+    """Drop documents without letters or a clear language; fill in missing language labels.
+
+    If no document has a label, there is no language to learn, and all documents with letters stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model, lang="_predicted", score="_certainty")
     found = found.filter((F.col("_predicted") != language.UNKNOWN) & (F.col("_certainty") >= CLEAR_LANGUAGE))
     return found.withColumn("lang", F.coalesce("lang", "_predicted")).select(docs.columns)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one row of each key and text; texts are only compared if a key occurs twice."""
+    if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs
+    return materialize(docs.dropDuplicates(["doc_id", "text"]), "documents")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 0.8 of its five-word sequences."""
+    docs = without_repeated_rows(docs)
     groups = jaccard_join.similar_groups(docs, words_per_ngram=5, percent=80)
     return docs.join(groups.filter("doc_id = group").select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
 

@@ -146,3 +146,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
         assert kept.columns == docs.columns
         docs = spark.createDataFrame(kept.collect(), kept.schema)
     assert {x["doc_id"]: x["text"] for x in docs.collect()} == dict(enumerate(clean))
+
+
+def test_pipeline_keeps_unlabelled_documents_and_one_of_repeated_rows(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"{rng.choice('klmnrst')}a{rng.choice('bdfg')}o{rng.choice('xyz')}" for _ in range(80)) for _ in range(12)]
+    rows = [(i, x, None, "s", len(x)) for i, x in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, *rows[:5], rows[0], (50, "12 34", None, "s", 5)], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+    assert sorted((x["doc_id"], x["text"]) for x in docs.collect()) == list(enumerate(texts))
