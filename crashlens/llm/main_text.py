@@ -6,6 +6,9 @@ article's paragraphs all have high density, so the sum over a node's children pe
 element that holds them.  That subtree is the main text.  The lowest density on the
 path from the body to it is the threshold: what stands beside the path and is at least as
 dense, such as a headline outside the article's body, is main text too.
+
+Elements marked as menus, adverts and the like are left out, and so are forms, unless they
+hold most of the page's text.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from crashlens.llm.wordhash import limit_batches
 
 # Elements whose content is never main text.
 SKIPPED = frozenset(
-    "script style head noscript template iframe object svg math canvas nav footer aside form button select "
+    "script style head noscript template iframe object svg math canvas nav footer aside button select "
     "textarea input dialog menu".split()
 )
 # Elements whose content runs to their own end tag, whatever it holds.
@@ -41,6 +44,14 @@ ASIDE_WORDS = frozenset(
     "social related recommended comment comments disqus reply replies respond login signup search pagination pager "
     "complementary contentinfo dialog alert".split()
 )
+COMMENT_WORDS = frozenset("comment comments disqus reply replies respond".split())
+# A marked element with more than this share of the page's text is kept; comments are often longer than the article.
+KEPT_SHARE = {"comments": 0.95, "aside": 0.5}
+# Words that say nothing by themselves, as in site-footer or share-buttons.
+PLAIN_WORDS = frozenset(
+    "site page list item items box block wrapper wrap container section area inner outer bar links link buttons button "
+    "posts stories articles form top bottom left right header title".split()
+)
 # Start tags that end an open element of the same list.
 ENDS_OPEN = {name: frozenset({"p"}) for name in BLOCKS - {"br", "html", "body"}} | {
     "li": frozenset({"li", "p"}),
@@ -61,19 +72,22 @@ SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("name", "parts", "chars", "links", "tags", "density", "total")
+    __slots__ = ("name", "aside", "parts", "chars", "links", "tags", "density", "total")
 
-    def __init__(self, name: str) -> None:
+    def __init__(self, name: str, aside: str = "") -> None:
         self.name = name
+        self.aside = aside  # "comments" or "aside" if marked as something other than main text
         self.parts: list[Node | str] = []  # children and texts, in page order
 
 
-def marked_aside(attributes: str) -> bool:
+def marked_aside(attributes: str) -> str:
+    """What a whole class, id or role marks: cookie-notice marks an aside, has-sidebar nothing."""
     for match in ATTRIBUTE.finditer(attributes):
-        value = (match[2] or match[3] or match[4] or "").lower()
-        if not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+        for name in (match[2] or match[3] or match[4] or "").lower().split():
+            words = {x for x in re.split(r"[^a-z]+", name) if x}
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLAIN_WORDS:
+                return "comments" if words & COMMENT_WORDS else "aside"
+    return ""
 
 
 def parse(page: str) -> Node:
@@ -110,7 +124,7 @@ def parse(page: str) -> Node:
             if not skipping and name not in SKIPPED and name != "title":
                 stack[-1].parts.append(html.unescape(raw))
             continue
-        if skipping or name in SKIPPED or (name not in ("html", "body") and marked_aside(match[3])):
+        if skipping or name in SKIPPED:
             if name == "body":
                 skipping.clear()
             elif name not in VOID and not match[3].endswith("/"):
@@ -125,7 +139,7 @@ def parse(page: str) -> Node:
                     del stack[depth:]
                 elif stack[depth].name in FENCES:
                     break
-        node = Node(name)
+        node = Node(name, marked_aside(match[3]) or ("aside" if name == "form" else ""))
         stack[-1].parts.append(node)
         if name not in VOID:
             stack.append(node)
@@ -156,6 +170,18 @@ def measure(root: Node) -> list[Node]:
     return nodes
 
 
+def without_asides(root: Node) -> list[Node]:
+    """Measure the page without its marked elements, but keep those with most of its text."""
+    nodes = measure(root)
+    for kind, share in KEPT_SHARE.items():
+        if any(x.aside == kind for x in nodes):
+            most = share * (root.chars - root.links)
+            for node in nodes:
+                node.parts = [x for x in node.parts if isinstance(x, str) or x.aside != kind or x.chars - x.links > most]
+            nodes = measure(root)
+    return nodes
+
+
 def text_blocks(node: Node) -> list[str]:
     """The subtree's texts in page order, one string per block, white space folded."""
     blocks = [[]]
@@ -176,7 +202,7 @@ def text_blocks(node: Node) -> list[str]:
 def main_text(page: str | None) -> str:
     """Main text of one page, blocks joined by line breaks; empty if there is none."""
     root = parse(page or "")
-    nodes = measure(root)
+    nodes = without_asides(root)
     parent = {id(x): node for node in nodes for x in node.parts if isinstance(x, Node)}
     best = max((x for x in nodes if x.name in BLOCKS), key=lambda x: x.total)
     path = [best]

@@ -87,6 +87,23 @@ def test_main_text_is_the_article():
     assert main_text.main_text(PAGE) == "\n".join(expected)
 
 
+LONG = [f"Paragraph {i} " + "of a long story " * 35 + "ends." for i in range(5)]
+
+
+@pytest.mark.parametrize(
+    "tag", ["main class=has-sidebar", "div class='post category-social'", "div class=no-sidebar", "form", "div class=widget"]
+)
+def test_marks_on_the_whole_page_do_not_lose_it(tag):
+    text = "".join(f"<p>{x}</p>" for x in LONG)
+    page = f"<{tag}><div class=share-buttons>Share this</div><article>{text}</article></{tag.split()[0]}>"
+    assert main_text.main_text(page).split("\n") == LONG
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    comments = "".join(f"<article class=comment><p>{x}</p></article>" for x in LONG)
+    assert main_text.main_text(f"<article><p>{FIRST}</p></article><div class=comment-list>{comments}</div>") == FIRST
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<html><body></body></html>", "<script>x</script>", "<!-- only"])
 def test_pages_without_text(page):
     assert main_text.main_text(page) == ""
