@@ -5,7 +5,8 @@ Tags inside a line of text, such as bold print, belong to the text and do not co
 article's paragraphs all have high density, so the sum over a node's children peaks at the
 element that holds them.  That subtree is the main text.  The lowest density on the
 path from the body to it is the threshold: what stands beside the path and is at least as
-dense, such as a headline outside the article's body, is main text too.
+dense, such as a headline outside the article's body, is main text too.  If the subtree lies
+in an article, main or content element, all of that element is main text, whatever its density.
 
 Elements marked as menus, adverts and the like are left out, and so are forms, unless they
 hold most of the page's text.
@@ -45,6 +46,11 @@ ASIDE_WORDS = frozenset(
     "complementary contentinfo dialog alert".split()
 )
 COMMENT_WORDS = frozenset("comment comments disqus reply replies respond".split())
+# Classes and ids of the element that holds an article where no tag says so.
+CONTENT_NAMES = frozenset(
+    "content main-content page-content entry-content post-content article-content article-body post-body story-body "
+    "article post story entry main".split()
+)
 # A marked element with more than this share of the page's text is kept; comments are often longer than the article.
 KEPT_SHARE = {"comments": 0.95, "aside": 0.5}
 # Words that say nothing by themselves, as in site-footer or share-buttons.
@@ -72,21 +78,26 @@ SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("name", "aside", "parts", "chars", "links", "tags", "density", "total")
+    __slots__ = ("name", "aside", "content", "parts", "chars", "links", "tags", "density", "total")
 
-    def __init__(self, name: str, aside: str = "") -> None:
+    def __init__(self, name: str, aside: str = "", content: bool = False) -> None:
         self.name = name
         self.aside = aside  # "comments" or "aside" if marked as something other than main text
+        self.content = content  # named as the holder of the main text
         self.parts: list[Node | str] = []  # children and texts, in page order
 
 
-def marked_aside(attributes: str) -> str:
+def names_of(attributes: str) -> list[str]:
+    """The element's classes, id and role."""
+    return [x for match in ATTRIBUTE.finditer(attributes) for x in (match[2] or match[3] or match[4] or "").lower().split()]
+
+
+def marked_aside(names: list[str]) -> str:
     """What a whole class, id or role marks: cookie-notice marks an aside, has-sidebar nothing."""
-    for match in ATTRIBUTE.finditer(attributes):
-        for name in (match[2] or match[3] or match[4] or "").lower().split():
-            words = {x for x in re.split(r"[^a-z]+", name) if x}
-            if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLAIN_WORDS:
-                return "comments" if words & COMMENT_WORDS else "aside"
+    for name in names:
+        words = {x for x in re.split(r"[^a-z]+", name) if x}
+        if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLAIN_WORDS:
+            return "comments" if words & COMMENT_WORDS else "aside"
     return ""
 
 
@@ -139,7 +150,8 @@ def parse(page: str) -> Node:
                     del stack[depth:]
                 elif stack[depth].name in FENCES:
                     break
-        node = Node(name, marked_aside(match[3]) or ("aside" if name == "form" else ""))
+        names = names_of(match[3])
+        node = Node(name, marked_aside(names) or ("aside" if name == "form" else ""), not CONTENT_NAMES.isdisjoint(names))
         stack[-1].parts.append(node)
         if name not in VOID:
             stack.append(node)
@@ -182,6 +194,22 @@ def without_asides(root: Node) -> list[Node]:
     return nodes
 
 
+def units(parts: list[Node | str]) -> list[Node]:
+    """The blocks among the parts, and each run of text and inline elements between them as one."""
+    found: list[Node] = []
+    for part in parts:
+        if isinstance(part, Node) and part.name in BLOCKS:
+            found.append(part)
+        else:
+            if not found or found[-1].name:
+                found.append(Node(""))
+            found[-1].parts.append(part)
+    for run in found:
+        if not run.name:
+            measure(run)
+    return found
+
+
 def text_blocks(node: Node) -> list[str]:
     """The subtree's texts in page order, one string per block, white space folded."""
     blocks = [[]]
@@ -209,13 +237,17 @@ def main_text(page: str | None) -> str:
     while id(path[-1]) in parent:
         path.append(parent[id(path[-1])])
     threshold = min(x.density for x in path)
+    # All of the article is main text; without one, all of the main element or of the nearest one named as content.
+    whole = [i for i, x in reversed([*enumerate(path)]) if x.content and x.name in BLOCKS]
+    whole += [i for name in ("main", "article") for i, x in enumerate(path) if x.name == name]
+    path = path[whole[-1] if whole else 0 :]
     before, after = [], []
     for node, below in zip(reversed(path[1:]), reversed(path[:-1]), strict=True):
         at = next(i for i, x in enumerate(node.parts) if x is below)
-        beside = [[x for x in side if isinstance(x, Node) and x.density >= threshold] for side in (node.parts[:at], node.parts[at:])]
+        beside = [[x for x in units(side) if x.density >= threshold] for side in (node.parts[:at], node.parts[at + 1 :])]
         before += beside[0]
-        after = [x for x in beside[1] if x is not below] + after
-    return "\n".join(x for node in [*before, best, *after] for x in text_blocks(node))
+        after = beside[1] + after
+    return "\n".join(x for node in [*before, path[0], *after] for x in text_blocks(node))
 
 
 def extract(df: DataFrame, page: str = "html", out: str = "text") -> DataFrame:

@@ -88,6 +88,22 @@ def test_main_text_is_the_article():
 
 
 LONG = [f"Paragraph {i} " + "of a long story " * 35 + "ends." for i in range(5)]
+ITEMS = [f"Short item number {i}" for i in range(10)]
+
+
+@pytest.mark.parametrize("name", ["article", "main", "div class=entry-content"])
+def test_all_sections_of_an_article_are_kept(name):
+    first = "".join(f"<p>{x}</p>" for x in LONG)
+    second = "<h2>In short</h2><ul>" + "".join(f"<li>{x}</li>" for x in ITEMS) + "</ul>"
+    page = f"<nav>Menu</nav><{name}><section>{first}</section><section>{second}</section></{name.split()[0]}>"
+    assert main_text.main_text(page).split("\n") == [*LONG, "In short", *ITEMS]
+
+
+@pytest.mark.parametrize("name", ["article", "div"])
+def test_bare_text_beside_paragraphs_is_kept(name):
+    quote = "".join(f"<p>{x}</p>" for x in LONG)
+    page = f"<{name}>{FIRST * 9} <b>Bold</b> end.<blockquote>{quote}</blockquote>{FIRST * 9}</{name}>"
+    assert main_text.main_text(page).split("\n") == [f"{FIRST * 9} Bold end.", *LONG, FIRST * 9]
 
 
 @pytest.mark.parametrize(
