@@ -5,7 +5,9 @@ Tokenizer files are looked up in the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from crashlens.llm import (
     backoff,
     bpe,
+    collocations,
     inner_products,
     jaccard_join,
     language,
@@ -21,8 +24,33 @@ from crashlens.llm import (
     packing,
     repeats,
     token_files,
+    url_rules,
+    vector_codes,
 )
-from crashlens.session import run_dir
+from crashlens.session import materialize, run_dir
+
+# Hosts and beginnings of paths with their verdicts, in SQL that Spark and other engines read.
+URL_RULES_SQL = """
+    SELECT * FROM (VALUES
+        ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    ) AS listed(host, path, verdict)
+"""
+
+URL_VERDICTS_SQL = f"""
+    WITH parts AS (
+        SELECT page_id, coalesce(translate(regexp_extract(url, '://([^/?#]*)', 1), '{string.ascii_uppercase}',
+                                           '{string.ascii_lowercase}'), '') AS host,
+               coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+        FROM pages
+    ), fitting AS (
+        SELECT page_id, arg_max(listed.host || listed.path, length(listed.host || listed.path)) AS rule,
+               arg_max(verdict, length(listed.host || listed.path)) AS verdict
+        FROM parts JOIN ({URL_RULES_SQL}) AS listed
+          ON (parts.host = listed.host OR suffix(parts.host, '.' || listed.host)) AND prefix(parts.path, listed.path)
+        GROUP BY page_id
+    )
+    SELECT parts.*, rule, coalesce(verdict, 'allow') AS verdict FROM parts LEFT JOIN fitting USING (page_id)
+"""
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,3 +138,25 @@ def largest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much every document reads like the rest of the corpus."""
     return backoff.scores(table(spark, data_dir, "documents"))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two to four words that hold together best."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the listed hosts and paths block or allow each web page; unlisted ones are allowed."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    return url_rules.judge(pages, spark.sql(URL_RULES_SQL)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four codebook indexes, with its error, that of its label, and a digest of the codebooks."""
+    found = vector_codes.compress(table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    numbers = ",".join(str(x) for entries in found.codebooks for x in entries.ravel().tolist())
+    codes = materialize(found.rows, "codes")
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, codes["label"].eqNullSafe(errors["of"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    )

@@ -78,8 +78,9 @@ class TextSlice:
     data: np.ndarray  # their bytes
     offsets: np.ndarray  # len(texts) + 1 positions in data
 
-    def words(self) -> Words:
-        blank = SEPARATOR[self.data]
+    def words(self, separator: np.ndarray = SEPARATOR) -> Words:
+        """Maximal runs of bytes that ``separator`` does not mark."""
+        blank = separator[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.offsets] = True
         starts = ~blank
