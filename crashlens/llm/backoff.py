@@ -1,187 +1,142 @@
 """Stupid-backoff language-model scores of documents, from counts of the corpus itself.
 
-The probability-like score of a word after another is their pair's count over the first
-word's count; if no other document has the pair, it is 0.4 times the word's own share of the
-corpus.  A document's own pairs do not count for it, so text that nothing else resembles
-scores low and repeated text scores high.
-
-Word counts and pair counts are tables that grow with the corpus; every word and every pair
-has its own count there, under its hash.  Frequent words and pairs, of which there can only
-be so many, are looked up in lists that every task holds; all others are joined to the
-tables and summed per document, so no word's or pair's rows meet in one task.  How long the
-lists are changes the work, not the scores.
+A word after another scores the count of their pair over that of the first word; if no other
+document has the pair, 0.4 times the word's own share of all words.  All counts leave out the
+document that is scored, so text that nothing else resembles scores low and repeated text
+scores high.
+
+Documents are dealt to groups of about equal size.  Each group lists its different words and
+pairs with their counts.  This table, partitioned by the hash of the n-gram, gives the count
+in the whole corpus, which is joined back to the groups that hold the n-gram.  An n-gram moves
+once per group, however many documents share it, and a missing count means that the n-gram
+occurs nowhere else.  The scores are then summed per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.wordhash import TextSlice, Words, limit_batches, text_slices
-from crashlens.session import materialize
+from crashlens.llm.tokens import unicode_spaces
+from crashlens.llm.wordhash import TextSlice, Words, limit_batches, mix, text_slices
+from crashlens.llm.written import written
 
 BACKOFF = 0.4
-# Words and pairs with at least one in so many of all occurrences; this bounds both lists.
-VOCABULARY = 300_000
-FREQUENT_PAIRS = 300_000
-START = 0  # id of the start of a document; those of the frequent words follow
-HASHED = -1 << 63  # the sign bit tells hashes from ids
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different values, sorted, and how often each occurs."""
-    values = np.sort(values)
-    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
-    return values[starts], np.diff(np.append(starts, len(values)))
-
-
-def look_up(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Position of each value among the sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    return np.where(keys[at] == values, at, -1)
-
-
-def word_hashes(words: Words) -> np.ndarray:
-    """Each word's hash, as a negative number."""
-    return words.hashes().view(np.int64) | HASHED
-
-
-def word_pairs(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word with the one before it: the pair, the word before, the word.
-
-    A word is its id if it is in the vocabulary, else its hash.  A pair is its two ids in one
-    64-bit value, or a mix of both words if one has no id; ``pair_column`` does the same.
-    """
-    hashes = word_hashes(words)
-    at = look_up(hashes, vocabulary)
-    word = np.where(at >= 0, at + START + 1, hashes)
-    before = np.empty_like(word)
-    before[1:] = word[:-1]
-    before[words.offsets[:-1][np.diff(words.offsets) > 0]] = START
-    return np.where((before | word) < 0, (before ^ word << 1) | HASHED, before << 32 | word), before, word
-
-
-def pair_column() -> Column:
-    """The pair of the columns before and word."""
-    before, word = F.col("before"), F.col("word")
-    mixed = before.bitwiseXOR(F.shiftleft(word, 1)).bitwiseOR(F.lit(HASHED))
-    return F.when(before.bitwiseOR(word) < 0, mixed).otherwise(F.shiftleft(before, 32).bitwiseOR(word))
-
-
-def counted(docs: DataFrame, values: Callable[[Words], np.ndarray]) -> DataFrame:
-    """value, n: how often each value occurs, added up within each batch of rows first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [values(texts.words()).astype(np.int64) for texts in text_slices(batch["text"])]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in tally(np.concatenate(found))], ["value", "n"])
-
-    return docs.select("text").mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
-
-
-def written(counts: DataFrame, name: str) -> DataFrame:
-    """The counts, written and read back; their shuffle files, larger than the table, go at once."""
-    conf = counts.sparkSession.conf
-    usual = conf.get(SHUFFLE_CLEANUP, "false")
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(counts, name)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, usual)
-
-
-def frequent(counts: DataFrame, total: int, at_most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Values with one in ``at_most`` of all occurrences, sorted, and their counts."""
-    table = counts.filter(F.col("n") >= max(2, -(-total // at_most))).toPandas()
-    values, n = table["value"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
-    order = np.argsort(values)
-    return values[order], n[order]
+# Text of one group of documents; a group's n-grams need about six times as much memory.
+GROUP_BYTES = 16_000_000
+
+
+def words_of(texts: TextSlice) -> Words:
+    """The maximal runs of characters that are not Unicode white space."""
+    odd = unicode_spaces(texts.data)
+    if len(odd):
+        data = texts.data.copy()
+        three = odd[data[odd] != 0xC2]
+        data[np.concatenate([odd, odd + 1, three + 2])] = 0x20
+        texts = TextSlice(texts.first, data, texts.offsets)
+    return texts.words()
+
+
+def ngrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word, of its pair with the word before it, and whether it is a document's first."""
+    hashes = words.hashes()
+    first = np.zeros(len(hashes), bool)
+    first[words.offsets[:-1][np.diff(words.offsets) > 0]] = True
+    pairs = hashes.copy()
+    pairs[1:] = mix(mix(hashes[:-1]) + hashes[1:])
+    return hashes, pairs, first
+
+
+def tally(hashes: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts the hashes, where each different one starts in it, and its occurrences."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+    if n is None:
+        return order, starts, np.diff(np.append(starts, len(ordered)))
+    return order, starts, np.add.reduceat(n[order], starts) if len(starts) else n[:0]
+
+
+def count_group(table: pa.Table) -> pa.Table:
+    """ngram, group, n: the different words and pairs of a group of documents."""
+    found = []
+    for texts in text_slices(table["text"]):
+        hashes, pairs, first = ngrams(words_of(texts))
+        found += [hashes, pairs[~first]]
+    hashes = np.concatenate(found)
+    order, starts, n = tally(hashes)
+    group = np.full(len(starts), table["group"][0].as_py(), np.int32)
+    return pa.table({"ngram": hashes[order[starts]].view(np.int64), "group": group, "n": n.astype(np.int32)})
+
+
+def join_totals(table: pa.Table) -> pa.Table:
+    """group, ngram, total: each group's n-grams that occur more than once in the corpus."""
+    ngram, group = table["ngram"].to_numpy(), table["group"].to_numpy()
+    order, starts, total = tally(ngram, table["n"].to_numpy().astype(np.int64))
+    total = np.repeat(total, np.diff(np.append(starts, len(order))))
+    order, total = order[total > 1], total[total > 1]
+    return pa.table({"group": group[order], "ngram": ngram[order], "total": total})
+
+
+def in_other_documents(hashes: np.ndarray, document: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How often each n-gram occurs outside its own document."""
+    if not len(known):
+        return np.zeros(len(hashes), np.int64)
+    which, _ = pd.factorize(hashes ^ mix(document.astype(np.uint64)))
+    own = np.bincount(which)[which]
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, totals[at] - own, 0)
+
+
+def score_group(docs: pa.Table, counts: pa.Table) -> pa.Table:
+    """key, n_words, part, shares: a document's log score, but for the size of the corpus in its ``shares``."""
+    known = counts["ngram"].to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    known, totals = known[order], counts["total"].to_numpy()[order]
+    columns = []
+    for texts in text_slices(docs["text"]):
+        words = words_of(texts)
+        hashes, pairs, first = ngrams(words)
+        n_words = np.diff(words.offsets)
+        document = np.repeat(np.arange(len(n_words)), n_words)
+        word = in_other_documents(hashes, document, known, totals)
+        pair = in_other_documents(pairs, document, known, totals)
+        seen = ~first & (pair > 0)
+        before = np.append(1, word[:-1])[: len(word)]
+        log = np.log(np.where(seen, pair / np.maximum(before, 1), np.where(first, 1, BACKOFF) * np.maximum(word, 1)))
+        columns.append([np.bincount(document, x, len(n_words)) for x in (log, ~seen)] + [n_words])
+    part, shares, n_words = (np.concatenate(x) for x in zip(*columns, strict=True))
+    return pa.table({"key": docs["key"], "n_words": n_words, "part": part, "shares": shares})
 
 
 def scores(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, n_words, log_score (sum over the words of the log score) and mean_log_score.
 
-    The key must be unique and not null.  A null, empty or blank text has no words, log_score
-    0 and a null mean.  Words are compared as they are.  Other columns of the input are left
-    out, so their names do not matter.
+    Words are the maximal runs of characters other than Unicode white space, compared as they
+    are.  A document's first word scores its share of all words.  Every row is a document of
+    its own: repeated rows and copies under another key count for each other.  The key may be
+    null or repeated.  Both scores are null if the document, or all others together, have no
+    words; a null text has none.  Other columns of the input are left out.
     """
-    spark = df.sparkSession
-    limit_batches(spark)
-    docs = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-
-    words = written(counted(docs, word_hashes), "words")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    known_words, n_words = frequent(words, total, VOCABULARY)
-    vocabulary = spark.sparkContext.broadcast(known_words)
-    occurrences = spark.sparkContext.broadcast(np.append(docs.count(), n_words))  # by id
-
-    # A pair that is not in the table occurs once.
-    pairs = written(counted(docs, lambda x: word_pairs(x, vocabulary.value)[0]).filter("n > 1"), "pairs")
-    often = spark.sparkContext.broadcast(frequent(pairs, total, FREQUENT_PAIRS))
-
-    def document_pairs(texts: TextSlice, own: Words) -> tuple[np.ndarray, ...]:
-        """Text, occurrences there, pair, word before and word of each text's different pairs; place among the frequent."""
-        doc = np.repeat(np.arange(len(texts.offsets) - 1), np.diff(own.offsets))
-        pair, before, word = word_pairs(own, vocabulary.value)
-        order = np.lexsort((pair, doc))
-        doc, pair = doc[order], pair[order]
-        starts = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (doc[1:] != doc[:-1]))[: len(pair)])
-        times, first = np.diff(np.append(starts, len(pair))), order[starts]
-        return doc[starts], times, pair[starts], before[first], word[first], look_up(pair[starts], often.value[0])
-
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document: its words, and the score of its frequent pairs whose words are frequent too."""
-        for batch in batches:
-            for texts in text_slices(batch["text"]):
-                own = texts.words()
-                n = len(texts.offsets) - 1
-                doc, times, pair, _, _, at = document_pairs(texts, own)
-                here = (at >= 0) & (pair >= 0)
-                doc, times, pair = doc[here], times[here], pair[here]
-                others = often.value[1][at[here]] - times if len(doc) else times
-                first, second = occurrences.value[pair >> 32], occurrences.value[pair & 0xFFFFFFFF]
-                part = times * np.log(np.where(others > 0, others / first, BACKOFF * second / max(1, total)))
-                keys = batch["key"].slice(texts.first, n)
-                score = np.bincount(doc, part, minlength=n).astype(float)
-                yield pa.RecordBatch.from_arrays([keys, pa.array(np.diff(own.offsets)), pa.array(score)], ["key", "n_words", "score"])
-
-    def list_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each other pair of a document."""
-        for batch in batches:
-            for texts in text_slices(batch["text"]):
-                doc, times, pair, before, word, at = document_pairs(texts, texts.words())
-                rest = (at < 0) | (pair < 0)
-                keys = batch["key"].take(pa.array(doc[rest] + texts.first))
-                columns = [keys, *(pa.array(x[rest]) for x in (times, before, word))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "times", "before", "word"])
-
-    @F.arrow_udf("long")
-    def known_count(word: pa.Array) -> pa.Array:
-        return pa.array(occurrences.value[word.to_numpy()])
+    limit_batches(df.sparkSession)
+    docs = df.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = F.lit(1 + size // GROUP_BYTES)
+    docs = docs.withColumn("group", F.pmod(F.xxhash64("key", "text"), groups).cast("int"))
+
+    counts = docs.groupBy("group").applyInArrow(count_group, "ngram long, group int, n int")
+    # As many parts of the hash range as there are groups, so that they are as large.
+    counts = counts.groupBy(F.pmod(F.col("ngram"), groups)).applyInArrow(join_totals, "group int, ngram long, total long")
+    counts = written(counts, "ngrams")
 
     key_type = docs.schema["key"].dataType.simpleString()
-    whole = docs.mapInArrow(score_frequent, f"key {key_type}, n_words long, score double")
-    rest = docs.mapInArrow(list_others, f"key {key_type}, times long, before long, word long")
-    others = F.coalesce(F.col("n"), F.col("times")) - F.col("times")
-    counted_word = F.when(others > 0, F.col("before")).otherwise(F.col("word")).alias("counted")
-    rest = rest.join(pairs, pair_column() == F.col("value"), "left").select("key", "times", others.alias("others"), counted_word)
-    # The score needs the count of one word: the one before, or the word itself if no other document has the pair.
-    rest = (
-        rest.filter("counted >= 0").withColumn("n", known_count("counted"))
-        .unionByName(rest.filter("counted < 0").join(words, F.col("counted") == F.col("value")).drop("value"))
-    )
-    share = F.when(F.col("others") > 0, F.col("others") / F.col("n")).otherwise(BACKOFF * F.col("n") / max(1, total))
-    return (
-        whole.unionByName(rest.select("key", (F.col("times") * F.ln(share)).alias("score")), allowMissingColumns=True)
-        .groupBy("key")
-        .agg(F.coalesce(F.sum("n_words"), F.lit(0)).alias("n_words"), F.sum("score").alias("log_score"))
-        .select(F.col("key").alias(key), "n_words", "log_score", F.try_divide("log_score", "n_words").alias("mean_log_score"))
-    )
+    found = docs.groupBy("group").cogroup(counts.groupBy("group"))
+    found = written(found.applyInArrow(score_group, f"key {key_type}, n_words long, part double, shares double"), "scores")
+    others = F.lit(found.agg(F.sum("n_words")).first()[0]) - F.col("n_words")
+    score = F.when((F.col("n_words") > 0) & (others > 0), F.col("part") - F.col("shares") * F.ln(others))
+    return found.select(F.col("key").alias(key), "n_words", score.alias("log_score"), (score / F.col("n_words")).alias("mean_log_score"))

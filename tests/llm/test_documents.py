@@ -82,25 +82,44 @@ def test_repeats_equal_a_window_search(documents, rows):
         assert row["key"] == "k"
 
 
-@pytest.mark.parametrize("frequent", [50, 500, 300_000])
-def test_backoff_scores_equal_a_direct_count(documents, rows, monkeypatch, frequent):
-    monkeypatch.setattr(backoff, "VOCABULARY", frequent)
-    monkeypatch.setattr(backoff, "FREQUENT_PAIRS", frequent)
-    words = {i: WORD.findall(text or "") for i, text in rows}
-    total = sum(map(len, words.values()))
-    words = {i: ["<start>", *own] for i, own in words.items()}
-    single = collections.Counter(x for own in words.values() for x in own)
-    pairs = collections.Counter(x for own in words.values() for x in zip(own, own[1:], strict=False))
-    for row in backoff.scores(documents).collect():
-        own = words[row["doc_id"]]
-        expected = 0.0
-        for pair, times in collections.Counter(zip(own, own[1:], strict=False)).items():
-            others = pairs[pair] - times
-            share = others / single[pair[0]] if others else 0.4 * single[pair[1]] / total
-            expected += times * math.log(share)
-        assert row["n_words"] == len(own) - 1
-        assert row["log_score"] == pytest.approx(expected)
-        assert (row["mean_log_score"] is None) == (len(own) == 1)
+@pytest.mark.parametrize("group_bytes", [2_000, 16_000_000])
+def test_backoff_scores_equal_a_direct_count(spark, rows, monkeypatch, group_bytes):
+    monkeypatch.setattr(backoff, "GROUP_BYTES", group_bytes)
+    texts = [text for _, text in rows] + ["one\u00a0two\u2003one\u3000two\u0085three\u1680", "\u2028", "one two", "\x1cone \u200btwo"]
+    odd = "doc_id long, text string, ngram string, n int, group int"  # names that the operator uses inside
+    keys = [None if i % 9 == 0 else i // 2 for i in range(len(texts))]
+    data = spark.createDataFrame([(key, x, "k", 1, None) for key, x in zip(keys, texts, strict=True)], odd).repartition(5)
+
+    space = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+    words = [re.findall(f"[^{space}]+", text or "") for text in texts]
+    single = collections.Counter(x for own in words for x in own)
+    pairs = collections.Counter(x for own in words for x in zip(own, own[1:], strict=False))
+    expected = []
+    for key, own in zip(keys, words, strict=True):
+        here, pairs_here = collections.Counter(own), collections.Counter(zip(own, own[1:], strict=False))
+        rest = sum(single.values()) - len(own)
+        score = 0.0
+        for i, word in enumerate(own):
+            pair = (own[i - 1], word) if i else None
+            share = max(single[word] - here[word], 1) / rest
+            if i and pairs[pair] > pairs_here[pair]:
+                share = (pairs[pair] - pairs_here[pair]) / (single[pair[0]] - here[pair[0]])
+            elif i:
+                share *= 0.4
+            score += math.log(share)
+        expected.append((str(key), len(own), score / len(own) if own else None))
+
+    def order(row):
+        return row[0], row[1], row[2] or 0.0
+
+    found = sorted(((str(x["doc_id"]), x["n_words"], x["mean_log_score"]) for x in backoff.scores(data).collect()), key=order)
+    for row, want in zip(found, sorted(expected, key=order), strict=True):
+        assert row == pytest.approx(want)
+
+
+def test_a_document_alone_has_no_likelihood(spark):
+    found = backoff.scores(spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [tuple(x) for x in found] == [(1, 2, None, None), (2, 0, None, None)]
 
 
 def test_language_of_unseen_texts(spark):
