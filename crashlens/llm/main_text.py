@@ -8,8 +8,9 @@ path from the body to it is the threshold: what stands beside the path and is at
 dense, such as a headline outside the article's body, is main text too.  If the subtree lies
 in an article, main or content element, all of that element is main text, whatever its density.
 
-Elements marked as menus, adverts and the like are left out, and so are forms, unless they
-hold most of the page's text.
+Elements marked as menus, adverts and the like are left out, and so are forms and the page's
+header, however long they are.  Only if no article stands outside them can one of them be the
+frame around the whole page: the one that holds the article.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -45,14 +47,11 @@ ASIDE_WORDS = frozenset(
     "social related recommended comment comments disqus reply replies respond login signup search pagination pager "
     "complementary contentinfo dialog alert".split()
 )
-COMMENT_WORDS = frozenset("comment comments disqus reply replies respond".split())
 # Classes and ids of the element that holds an article where no tag says so.
 CONTENT_NAMES = frozenset(
     "content main-content page-content entry-content post-content article-content article-body post-body story-body "
     "article post story entry main".split()
 )
-# A marked element with more than this share of the page's text is kept; comments are often longer than the article.
-KEPT_SHARE = {"comments": 0.95, "aside": 0.5}
 # Words that say nothing by themselves, as in site-footer or share-buttons.
 PLAIN_WORDS = frozenset(
     "site page list item items box block wrapper wrap container section area inner outer bar links link buttons button "
@@ -70,49 +69,91 @@ ENDS_OPEN = {name: frozenset({"p"}) for name in BLOCKS - {"br", "html", "body"}}
 # An implied end never reaches beyond one of these.
 FENCES = frozenset("article aside blockquote body div dl figure footer form header main nav ol section table ul".split())
 
+# A quote only begins a value right after an equals sign.  Nothing here goes back over what it has read.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)(?:>|\Z)",
+    re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("name", "aside", "content", "parts", "chars", "links", "tags", "density", "total")
+    __slots__ = ("name", "aside", "content", "parts", "chars", "links", "tags", "density", "total", "articles", "titled")
 
-    def __init__(self, name: str, aside: str = "", content: bool = False) -> None:
+    def __init__(self, name: str, aside: bool = False, content: bool = False) -> None:
         self.name = name
-        self.aside = aside  # "comments" or "aside" if marked as something other than main text
+        self.aside = aside  # marked as something other than main text
         self.content = content  # named as the holder of the main text
         self.parts: list[Node | str] = []  # children and texts, in page order
 
 
+class Open:
+    """Open elements, the innermost last."""
+
+    def __init__(self) -> None:
+        self.nodes: list[Node] = []
+        self.blocks: list[int] = []  # places of those that are blocks
+        self.count: Counter[str] = Counter()
+
+    def push(self, node: Node) -> None:
+        if node.name in BLOCKS:
+            self.blocks.append(len(self.nodes))
+        self.nodes.append(node)
+        self.count[node.name] += 1
+
+    def cut(self, place: int) -> None:
+        """End the element at ``place`` and all inside it."""
+        while len(self.nodes) > place:
+            self.count[self.nodes.pop().name] -= 1
+        while self.blocks and self.blocks[-1] >= place:
+            self.blocks.pop()
+
+    def end(self, name: str) -> None:
+        """End the innermost element of this name, if there is one."""
+        if self.count[name]:
+            place = len(self.nodes) - 1
+            while self.nodes[place].name != name:
+                place -= 1
+            self.cut(place)
+
+    def make_way(self, name: str) -> None:
+        """End what cannot stay open when an element of this name begins."""
+        closes = ENDS_OPEN.get(name, frozenset())
+        if any(self.count[x] for x in closes):
+            for place in reversed(self.blocks):
+                if self.nodes[place].name in closes:
+                    self.cut(place)
+                    return
+                if self.nodes[place].name in FENCES:
+                    return
+
+
 def names_of(attributes: str) -> list[str]:
     """The element's classes, id and role."""
     return [x for match in ATTRIBUTE.finditer(attributes) for x in (match[2] or match[3] or match[4] or "").lower().split()]
 
 
-def marked_aside(names: list[str]) -> str:
-    """What a whole class, id or role marks: cookie-notice marks an aside, has-sidebar nothing."""
-    for name in names:
-        words = {x for x in re.split(r"[^a-z]+", name) if x}
-        if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLAIN_WORDS:
-            return "comments" if words & COMMENT_WORDS else "aside"
-    return ""
+def marked_aside(names: list[str]) -> bool:
+    """Whether a whole class, id or role marks an aside: cookie-notice does, has-sidebar does not."""
+    words = [{x for x in re.split(r"[^a-z]+", name) if x} for name in names]
+    return any(x & ASIDE_WORDS and x <= ASIDE_WORDS | PLAIN_WORDS for x in words)
 
 
 def parse(page: str) -> Node:
     """The page's tree without skipped elements; tags may be unclosed or badly nested."""
     root = Node("body")
-    stack = [root]
-    at = 0
-    skipping: list[str] = []  # open elements inside a skipped one
+    kept, skipped = Open(), Open()  # skipped: those inside a skipped element
+    at, last = 0, page.rfind(">")
     while at < len(page):
         match = TOKEN.search(page, at)
-        if not skipping:
+        if match and match[2] and match.start() > last:
+            match = None  # text such as "a <b" at the end
+        if not skipped.nodes:
             piece = page[at : match.start() if match else len(page)]
             if piece:
-                stack[-1].parts.append(html.unescape(piece))
+                (kept.nodes[-1] if kept.nodes else root).parts.append(html.unescape(piece))
         if match is None:
             break
         at = match.end()
@@ -120,41 +161,31 @@ def parse(page: str) -> Node:
             continue
         name, closing = match[2].lower(), match[1] == "/"
         if closing:
-            if skipping:
-                if name in skipping:
-                    del skipping[len(skipping) - 1 - skipping[::-1].index(name) :]
-                elif any(x.name == name for x in stack[1:]):
-                    skipping.clear()  # the skipped element was never closed
-            if not skipping and any(x.name == name for x in stack[1:]):
-                while stack.pop().name != name:
-                    pass
+            if skipped.nodes and not skipped.count[name] and kept.count[name]:
+                skipped.cut(0)  # the skipped element was never closed
+            (skipped if skipped.nodes else kept).end(name)
             continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
             raw, at = page[at : end.start() if end else len(page)], end.end() if end else len(page)
-            if not skipping and name not in SKIPPED and name != "title":
-                stack[-1].parts.append(html.unescape(raw))
+            if not skipped.nodes and name not in SKIPPED and name != "title":
+                (kept.nodes[-1] if kept.nodes else root).parts.append(html.unescape(raw))
             continue
-        if skipping or name in SKIPPED:
+        if skipped.nodes or name in SKIPPED:
             if name == "body":
-                skipping.clear()
+                skipped.cut(0)
             elif name not in VOID and not match[3].endswith("/"):
-                skipping.append(name)
+                skipped.push(Node(name))
             continue
         if name in ("html", "body"):
             continue
-        closes = ENDS_OPEN.get(name)
-        if closes:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].name in closes:
-                    del stack[depth:]
-                elif stack[depth].name in FENCES:
-                    break
+        kept.make_way(name)
         names = names_of(match[3])
-        node = Node(name, marked_aside(names) or ("aside" if name == "form" else ""), not CONTENT_NAMES.isdisjoint(names))
-        stack[-1].parts.append(node)
+        page_header = name == "header" and not (kept.count["article"] or kept.count["main"] or kept.count["section"])
+        node = Node(name, name == "form" or page_header or marked_aside(names), not CONTENT_NAMES.isdisjoint(names))
+        (kept.nodes[-1] if kept.nodes else root).parts.append(node)
         if name not in VOID:
-            stack.append(node)
+            kept.push(node)
     return root
 
 
@@ -182,16 +213,28 @@ def measure(root: Node) -> list[Node]:
     return nodes
 
 
+def count_articles(nodes: list[Node], open_frames: bool = False) -> int:
+    """Outermost articles with text outside marked elements, after opening the frames around one if asked to."""
+    for node in reversed(nodes):
+        inner = [x for x in node.parts if isinstance(x, Node) and not x.aside]
+        node.articles = sum(x.articles for x in inner)
+        node.titled = node.name == "h1" or any(x.titled for x in inner)
+        # Several articles side by side are teasers.
+        if open_frames and node.aside and (node.articles == 1 or node.name == "form" and node.titled):
+            node.aside = False
+        if not node.aside and node.chars and (node.name in ("article", "main") or node.content and not open_frames):
+            node.articles = 1
+    return nodes[0].articles
+
+
 def without_asides(root: Node) -> list[Node]:
-    """Measure the page without its marked elements, but keep those with most of its text."""
+    """Measure the page without its marked elements, but for a frame around its only article."""
     nodes = measure(root)
-    for kind, share in KEPT_SHARE.items():
-        if any(x.aside == kind for x in nodes):
-            most = share * (root.chars - root.links)
-            for node in nodes:
-                node.parts = [x for x in node.parts if isinstance(x, str) or x.aside != kind or x.chars - x.links > most]
-            nodes = measure(root)
-    return nodes
+    if not count_articles(nodes):
+        count_articles(nodes, open_frames=True)
+    for node in nodes:
+        node.parts = [x for x in node.parts if isinstance(x, str) or not x.aside]
+    return measure(root)
 
 
 def units(parts: list[Node | str]) -> list[Node]:

@@ -1,5 +1,7 @@
 """Vector searches against brute force, and main text of small made-up pages."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -120,6 +122,33 @@ def test_comments_longer_than_the_article_are_left_out():
     assert main_text.main_text(f"<article><p>{FIRST}</p></article><div class=comment-list>{comments}</div>") == FIRST
 
 
+@pytest.mark.parametrize(
+    "tag", ["div class=sidebar", "aside", "div id=cookie-notice", "section class=comments", "header", "form", "div class=related-posts"]
+)
+@pytest.mark.parametrize("article", ["article", "div class=post", "div"])
+def test_longer_asides_never_replace_the_article(tag, article):
+    own = "".join(f"<p>{x}</p>" for x in LONG[:2])
+    other = "".join(f"<p>{x}</p>" for x in LONG * 3)
+    for teasers in (other, f"<article>{other}</article>" * 2):
+        aside = f"<{tag}>{teasers}</{tag.split()[0]}>"
+        assert main_text.main_text(f"{aside}<{article}>{own}</{article.split()[0]}>{aside}").split("\n") == LONG[:2]
+
+
+def test_quotes_outside_values_are_plain_characters():
+    page = "<p class=it's>The writer's text is here</p><p title='a > b' class=\"x\">and > here</p>"
+    assert main_text.main_text(page) == "The writer's text is here\nand > here"
+    assert main_text.main_text("<p>if a <b and c") == "if a <b and c"
+
+
+@pytest.mark.parametrize(
+    "part", ["<a ", "<b>", "<a x='>' ", "<p><b>", "</i><b>", "<div><b><p>", "<nav><b></i>", "<a b=\"", "<div class=ad>", "<!--", "&amp", "<td><li>"]
+)
+def test_broken_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    main_text.main_text("<p><div>text" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 30
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<html><body></body></html>", "<script>x</script>", "<!-- only"])
 def test_pages_without_text(page):
     assert main_text.main_text(page) == ""
