@@ -19,7 +19,7 @@ SMOTE_FOREST_DEPTH = 5
 FOREST_BINS = 128
 LOGISTIC_MAX_ITER = 1000
 LOGISTIC_TOL = 1e-4
-FIT_PARTITIONS = 32
+FIT_PARTITIONS = 8
 
 
 def as_vectors(df: DataFrame, features: str = "features") -> DataFrame:

@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import labels
@@ -62,6 +62,13 @@ def location_data(crash_lines: DataFrame, zones: DataFrame) -> DataFrame:
     return locate_in_boroughs(labelled, zones).select(*LOCATION_COLUMNS)
 
 
+def cleaned_persons(persons: DataFrame, missing_age: Column) -> DataFrame:
+    """Distinct persons with whole ages, ``missing_age`` for none, sex recoded, unknown injuries dropped."""
+    age = F.coalesce(F.col("PERSON_AGE").cast("int"), missing_age)
+    recoded = persons.withColumns({"PERSON_AGE": age, "PERSON_SEX": labels.recode_sex("PERSON_SEX")})
+    return recoded.filter(cleaning.not_unknown_injury()).select(*PERSON_COLUMNS)
+
+
 def person_detail(person_lines: DataFrame) -> DataFrame:
     """Person-grain table: age imputed with the rounded mean, sex recoded, unknown injuries dropped.
 
@@ -69,17 +76,7 @@ def person_detail(person_lines: DataFrame) -> DataFrame:
     included.
     """
     persons = cleaning.distinct_by_key(person_lines, "UNIQUE_ID", PERSON_COLUMNS)
-    mean_age = cleaning.rounded_mean(persons, "PERSON_AGE")
-    return (
-        persons.withColumns(
-            {
-                "PERSON_AGE": F.coalesce(F.col("PERSON_AGE").cast("int"), mean_age),
-                "PERSON_SEX": labels.recode_sex("PERSON_SEX"),
-            }
-        )
-        .filter(cleaning.not_unknown_injury())
-        .select(*PERSON_COLUMNS)
-    )
+    return cleaned_persons(persons, cleaning.rounded_mean(persons, "PERSON_AGE"))
 
 
 def merged_data(locations: DataFrame, persons: DataFrame) -> DataFrame:

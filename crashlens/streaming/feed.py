@@ -23,6 +23,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crashlens import session
 from crashlens.operators import changefeed
@@ -58,17 +59,19 @@ FROM latest GROUP BY 1, 2
 """
 
 
-def stream_root(spark: SparkSession, data_dir: str, job: str, base: tuple[str, ...] = ()) -> str:
+def stream_root(spark: SparkSession, data_dir: str, job: str, base: tuple[str, ...] = (),
+                streamed: tuple[str, ...] = ("crash_feed",)) -> str:
     """Folder of a job's checkpoint and output.
 
     A file stream never reads a file name twice.  The folder's record holds the size and time
     of each input file; when a known file has changed, the job starts afresh in a new
     sub-folder.  New files beside the known ones are read as the stream's next input.
-    ``base`` names tables that the job reads once at its start: any change to them starts it afresh.
+    ``streamed`` names the tables read as streams, ``base`` those that the job reads as a whole: any
+    change to them starts it afresh.
     """
     root = session.table_dir(spark, data_dir, "streams", job)
     note = posixpath.join(root, "input.json")
-    files = session.input_files(spark, tables.table_path(data_dir, "crash_feed"))
+    files = session.input_files(spark, *(tables.table_path(data_dir, name) for name in streamed))
     base_files = session.input_files(spark, *(tables.table_path(data_dir, name) for name in base))
     record = session.read_note(spark, note) or {"start": 0, "files": {}, "base": base_files}
     changed = any(files.get(name, seen) != seen for name, seen in record["files"].items())
@@ -81,13 +84,19 @@ def stream_root(spark: SparkSession, data_dir: str, job: str, base: tuple[str, .
 
 
 def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """crash_feed as a file stream with the declared schema, oldest files first.
+    """crash_feed as a file stream with the declared schema, oldest files first."""
+    return table_stream(spark, data_dir, "crash_feed", schemas.CRASH_FEED, max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a file stream with its declared schema, oldest files first.
 
     The table may be one Parquet file or a folder of them; a glob on the last
     character of the name lets the file source take either.
     """
-    path = tables.table_path(data_dir, "crash_feed")
-    reader = spark.readStream.schema(schemas.CRASH_FEED).option("latestFirst", "false")
+    path = tables.table_path(data_dir, name)
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path[:-1] + f"[{path[-1]}]")
