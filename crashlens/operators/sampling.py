@@ -105,6 +105,17 @@ def train_test_split(df: DataFrame, id_col: str, seed: int = 42, test_tenths: in
     return flag_smallest(hashed, [], "_h", id_col, lambda n: test_count(n, test_tenths), flag).drop("_h")
 
 
+def folds(df: DataFrame, unit_col: str, n_folds: int, seed: int = 42, fold: str = "fold") -> DataFrame:
+    """Add ``fold``, 0 to n_folds - 1, at random by unit; the folds' numbers of units differ by at most one."""
+    out = df.withColumn("_h", seeded_hash(seed, "folds", unit_col))
+    units = out.select(unit_col, "_h").distinct()
+    later = F.lit(n_folds - 1)
+    for i in range(1, n_folds):
+        out = flag_smallest(out, [], "_h", unit_col, lambda n, i=i: F.floor(n * i / n_folds), f"_below_{i}", units=units)
+        later = later - F.col(f"_below_{i}").cast("int")
+    return out.withColumn(fold, later).drop("_h", *(f"_below_{i}" for i in range(1, n_folds)))
+
+
 def grouped_train_test_split(df: DataFrame, unit_col: str, seed: int = 42, test_tenths: int = 3,
                              flag: str = "is_test") -> DataFrame:
     """Split by unit: exactly ceil(test_tenths/10 * c) of the c distinct units are test; rows follow them."""

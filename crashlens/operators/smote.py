@@ -46,11 +46,16 @@ def _sq_dist(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _top_k(pairs: DataFrame, k_col: str = "k") -> DataFrame:
-    """Per query vector, the nearest candidates whose counts first reach k (ties by vector id)."""
+def _top_k(pairs: DataFrame, most: int) -> DataFrame:
+    """Per query vector, the nearest candidates whose counts first reach k (ties by vector id).
+
+    No k is above ``most``, and every candidate counts once at least, so the nearest ``most`` are enough.  Spark applies this limit
+    in the tasks that make the pairs, so no more of a vector's pairs leave each of them.
+    """
     w = Window.partitionBy("label", "qid").orderBy("d2", "rid")
-    ranked = pairs.withColumn("cum", F.sum("w").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return ranked.filter(F.col("cum") - F.col("w") < F.col(k_col))
+    nearest = pairs.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= most).drop("_rank")
+    ranked = nearest.withColumn("cum", F.sum("w").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return ranked.filter(F.col("cum") - F.col("w") < F.col("k"))
 
 
 def _candidates(queries: DataFrame, refs: DataFrame, r: int | None) -> DataFrame:
@@ -76,17 +81,17 @@ def _candidates(queries: DataFrame, refs: DataFrame, r: int | None) -> DataFrame
     ).filter(F.col("w") > 0)
 
 
-def nearest_neighbours(vectors: DataFrame) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, most: int = NEIGHBOURS) -> DataFrame:
     """Per distinct vector (label, vid): ``entries``, its nearest vectors with counts reaching k.
 
-    ``vectors`` has label, vid, features, n (copies) and k.  Each entry has
+    ``vectors`` has label, vid, features, n (copies) and k, which is ``most`` at most.  Each entry has
     features and ``end``, the cumulative count, for weighted picking.
     """
     refs = vectors.withColumn("cell", _cell())
     open_q = refs.filter(F.col("k") > 0).withColumn("qcell", F.col("cell")).drop("cell")
     found = None
     for r in [*RINGS, None]:
-        top = _top_k(_candidates(open_q, refs, r))
+        top = _top_k(_candidates(open_q, refs, r), most)
         summary = top.groupBy("label", "qid").agg(
             F.sum("w").alias("got"), F.max("d2").alias("far"), F.first("k").alias("k")
         )
@@ -122,7 +127,7 @@ def smote(train: DataFrame, id_col: str = "UNIQUE_ID", seed: int = 42, k: int =
     vectors = minority.groupBy("label", "features").agg(
         F.count(F.lit(1)).alias("n"), F.min(id_col).alias("vid"), F.first("k").alias("k")
     )
-    neighbours = nearest_neighbours(vectors)
+    neighbours = nearest_neighbours(vectors, k)
 
     hashed = minority.withColumn("_h", seeded_hash(seed, "smote_base", id_col))
     extra = flag_smallest(hashed, ["label"], "_h", id_col, lambda s: (m - s) % s, "_extra")

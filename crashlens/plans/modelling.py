@@ -10,20 +10,24 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from crashlens import session
 from crashlens.functions import calendar, labels
 from crashlens.operators import encoding, metrics, models, sampling, smote
 from crashlens.plans.cleaning import merged_table
 from crashlens.sources import schemas, tables
+from crashlens.streaming.merged import merged_data_ingest_stream
 
 SAMPLE_CAP = 50_000
 SEED = 42
+TUNING_FOLDS = 5
 MODEL_COLUMNS = [f.name for f in schemas.LOCATION_MODEL_DATA.fields]
 
 
@@ -228,12 +232,40 @@ def trained_predictions(train: DataFrame, test: DataFrame) -> dict[str, DataFram
     return {name: session.materialize(x.select("label", "prediction"), f"pred_{name}") for name, x in scored.items()}
 
 
+@dataclass
+class HeldOut:
+    """Predictions of the test rows by each classifier, with the severity codes and the numbers of rows."""
+
+    predictions: dict[str, DataFrame]
+    severity_codes: DataFrame
+    train_rows: int
+    test_rows: int
+
+
+def held_out(spark: SparkSession, data_dir: str, grouped: bool = False) -> HeldOut:
+    """The three classifiers' saved predictions; they are trained only if the input is new."""
+    root = session.table_dir(spark, data_dir, "held_out", "by_collision" if grouped else "by_row")
+    saved, files = posixpath.join(root, "saved.json"), _forest_input(spark, data_dir)
+    note = session.read_note(spark, saved)
+    if note is None or note["input"] != files:
+        rows, train, test = _sides(spark, data_dir, grouped)
+        folder = posixpath.join(root, uuid.uuid4().hex)
+        found = trained_predictions(train, test)
+        for name, predictions in found.items():
+            session.write_table(predictions, posixpath.join(folder, name))
+        session.write_table(encoding.label_dictionary(rows, ["ACCIDENT_SEVERITY"]), posixpath.join(folder, "severity_codes"))
+        note = {"input": files, "folder": folder, "models": list(found), "train": train.count(), "test": test.count()}
+        session.write_note(spark, saved, note)
+    tables_ = {name: spark.read.parquet(posixpath.join(note["folder"], name)) for name in [*note["models"], "severity_codes"]}
+    return HeldOut(tables_, tables_.pop("severity_codes"), note["train"], note["test"])
+
+
 def _per_model(spark: SparkSession, data_dir: str, measure) -> DataFrame:
     """``measure`` of each classifier's actual and predicted severity labels, one table under the other."""
-    rows, train, test = _sides(spark, data_dir)
-    dictionary = session.materialize(encoding.label_dictionary(rows, ["ACCIDENT_SEVERITY"]), "severity_codes")
+    saved = held_out(spark, data_dir)
+    dictionary = saved.severity_codes
     tables = []
-    for name, preds in trained_predictions(train, test).items():
+    for name, preds in saved.predictions.items():
         named = encoding.decode(preds, dictionary, "ACCIDENT_SEVERITY", "label", "actual")
         named = encoding.decode(named, dictionary, "ACCIDENT_SEVERITY", "prediction", "predicted")
         tables.append(measure(named.select("actual", "predicted")).select(F.lit(name).alias("model"), "*"))
@@ -252,14 +284,14 @@ def model_classification_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def evaluate_models(spark: SparkSession, data_dir: str, grouped: bool) -> DataFrame:
     """Accuracy and macro scores of the three classifiers on one shared test set."""
-    _, train, test = _sides(spark, data_dir, grouped)
-    n_test, n_train = test.count(), train.count()
+    saved = held_out(spark, data_dir, grouped)
     tables = []
-    for name, preds in trained_predictions(train, test).items():
+    for name, preds in saved.predictions.items():
         s = metrics.summary_scores(preds, "label", "prediction")
         tables.append(s.select(
             F.lit(name).alias("model"), "accuracy", "macro_precision", "macro_recall", "macro_f1",
-            F.lit(n_test).cast("bigint").alias("test_rows"), F.lit(n_train).cast("bigint").alias("train_rows"),
+            F.lit(saved.test_rows).cast("bigint").alias("test_rows"),
+            F.lit(saved.train_rows).cast("bigint").alias("train_rows"),
         ))
     out = tables[0]
     for t in tables[1:]:
@@ -277,6 +309,64 @@ def severity_model_evaluation_grouped(spark: SparkSession, data_dir: str) -> Dat
     return evaluate_models(spark, data_dir, grouped=True)
 
 
+def severity_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest depth and oversampling compared by cross-validation on the training rows, by collision.
+
+    Oversampling sees the training folds only, so no synthetic row comes from a row that is
+    scored.  Folds are trained side by side, as each forest is a chain of many short jobs.
+    """
+    rows = model_table(spark, data_dir)
+    train = session.materialize(split_rows(rows, grouped=True).filter(~F.col("is_test")), "train")
+    folded = sampling.folds(train, "COLLISION_ID", TUNING_FOLDS, SEED)
+    folded = models.feature_array(folded, schemas.FEATURE_COLUMNS, schemas.LABEL_COLUMN)
+    folded = session.materialize(folded.select("UNIQUE_ID", "features", "label", "fold"), "folds")
+    codes = encoding.label_dictionary(rows, ["ACCIDENT_SEVERITY"])
+    major = codes.filter(F.col("value") == labels.SEVERITIES[1]).select("code").first()
+
+    def predict_fold(fold: int) -> dict[tuple[int, bool], DataFrame]:
+        learned, scored = folded.filter(F.col("fold") != fold), folded.filter(F.col("fold") == fold)
+        balanced = session.materialize(smote.smote(learned, seed=SEED), "smote")
+        found = {}
+        for depth in (models.SMOTE_FOREST_DEPTH, models.FULL_DEPTH):
+            for oversampled, own in ((False, learned), (True, balanced)):
+                predicted = _fit_predict(models.random_forest(depth, seed=SEED), own, scored)
+                found[depth, oversampled] = session.materialize(predicted.select("label", "prediction"), "predictions")
+        return found
+
+    with ThreadPoolExecutor(TUNING_FOLDS) as pool:
+        found = list(pool.map(inheritable_thread_target(spark)(predict_fold), range(TUNING_FOLDS)))
+    results = []
+    for setting in found[0]:
+        predicted = found[0][setting]
+        for other in found[1:]:
+            predicted = predicted.unionByName(other[setting])
+        scores = metrics.summary_scores(predicted, "label", "prediction").first()
+        hit = F.avg(F.when(F.col("label") == (major["code"] if major else -1), (F.col("prediction") == F.col("label")).cast("double")))
+        results.append((*setting, scores["macro_recall"], scores["macro_f1"], predicted.select(hit).first()[0]))
+    best = min(results, key=lambda x: (-(x[3] or 0.0), x[0], x[1]))
+    schema = "max_depth int, oversampled boolean, macro_recall double, macro_f1 double, major_injury_recall double, is_best boolean"
+    return spark.createDataFrame([(*x, x is best) for x in results], schema)
+
+
+def score_persons(forest: SavedForest, persons: DataFrame) -> DataFrame:
+    """Merged rows with the forest's ``predicted_severity``; null if a category has no saved code or a feature is missing."""
+    encoded = encoding.encode(persons, forest.label_codes, schemas.ENCODED_COLUMNS)
+    encoded = encoded.withColumns(calendar.calendar_columns("CRASH_DATE")).dropna(subset=["CRASH_DATE", *schemas.FEATURE_COLUMNS])
+    # The true label plays no part, and a severity unknown to the forest has no code.
+    features = features_of(encoded).withColumn("label", F.lit(0.0))
+    predicted = models.predict(forest.model, features, ["UNIQUE_ID"])
+    predicted = encoding.decode(predicted, forest.label_codes, "ACCIDENT_SEVERITY", "prediction", "predicted_severity")
+    return persons.join(predicted.select("UNIQUE_ID", "predicted_severity"), "UNIQUE_ID", "left")
+
+
+def score_new_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons whom the crash feed brings into the merged table, scored by the saved forest."""
+    streamed = merged_data_ingest_stream(spark, data_dir)
+    new = streamed.join(merged_table(spark, data_dir).select("UNIQUE_ID"), "UNIQUE_ID", "left_anti")
+    found = score_persons(load_forest(spark, data_dir), session.materialize(new, "new_persons"))
+    return found.select("UNIQUE_ID", "COLLISION_ID", "ACCIDENT_SEVERITY", "predicted_severity")
+
+
 def score_all_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encodable merged row scored by the saved full-depth forest, codes decoded to labels."""
     forest = load_forest(spark, data_dir)

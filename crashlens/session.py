@@ -105,10 +105,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_files(spark: SparkSession, *tables: str) -> dict[str, list[int]]:
-    """Length and modification time of each file of the tables, by path."""
+    """Length and modification time of each file of the tables, by path; a missing table has none."""
     found = {}
     for table in tables:
         hadoop_path, files = _hadoop(spark, table)
+        if not files.exists(hadoop_path):
+            continue
         listing = files.listFiles(hadoop_path, True)
         while listing.hasNext():
             status = listing.next()

@@ -1,7 +1,11 @@
 """One trained severity forest serves every job that needs it."""
 
+from pyspark.sql import functions as F
+
 from crashlens.plans import modelling
+from crashlens.plans.cleaning import merged_table
 from crashlens.sources import schemas
+from crashlens.streaming.merged import merged_data_ingest_stream
 from tests.conftest import data_dir
 
 
@@ -20,3 +24,32 @@ def test_scores_and_importances_come_from_the_saved_forest(spark, monkeypatch):
     assert [x.rank for x in ranked] == list(range(1, 11))
     values = [x.importance for x in ranked]
     assert values == sorted(values, reverse=True) and min(values) >= 0 and abs(sum(values) - 1) < 1e-6
+
+
+def test_new_persons_are_scored_without_training(spark, monkeypatch):
+    path = data_dir("sf0.001")
+    forest = modelling.load_forest(spark, path)
+    monkeypatch.setattr(modelling.models, "fit", None)
+    known = {x.UNIQUE_ID for x in merged_table(spark, path).collect()}
+    rows = {x.UNIQUE_ID: x for x in merged_data_ingest_stream(spark, path).collect()}
+    found = {x.UNIQUE_ID: x for x in modelling.score_new_persons(spark, path).collect()}
+    assert found and found.keys() == rows.keys() - known
+    codes = {(x.column_name, x.value) for x in forest.label_codes.collect()}
+    features = [x.removesuffix("_ENCODED") for x in schemas.FEATURE_COLUMNS if x.endswith("_ENCODED")]
+    for key, x in found.items():
+        encodable = rows[key].CRASH_DATE is not None and all((name, rows[key][name]) in codes for name in features)
+        assert (x.predicted_severity is not None) == encodable
+        assert x.ACCIDENT_SEVERITY == rows[key].ACCIDENT_SEVERITY
+
+
+def test_scores_do_not_depend_on_missing_codes_of_others(spark):
+    """The forest gives its own test rows the predictions it was saved with, also beside a made-up category."""
+    path = data_dir("sf0.001")
+    forest = modelling.load_forest(spark, path)
+    saved = {x.UNIQUE_ID: x.prediction for x in modelling.models.predict(forest.model, forest.test, ["UNIQUE_ID"]).collect()}
+    rows = merged_table(spark, path)
+    odd = rows.limit(1).withColumns({"UNIQUE_ID": F.lit(-1).cast("long"), "EJECTION": F.lit("made up")})
+    found = {x.UNIQUE_ID: x.predicted_severity for x in modelling.score_persons(forest, rows.unionByName(odd)).collect()}
+    names = {x.code: x.value for x in forest.label_codes.filter("column_name = 'ACCIDENT_SEVERITY'").collect()}
+    assert found[-1] is None
+    assert {key: found[key] for key in saved} == {key: names[int(x)] for key, x in saved.items()}

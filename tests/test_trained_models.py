@@ -13,7 +13,7 @@ def known_rule(spark, monkeypatch):
     label = F.when(F.col("id") % 10 == 0, 0.0).when(F.col("id") % 10 < 3, 1.0).otherwise(2.0)
     rows = spark.range(400).withColumn("label", label)
     rows = rows.withColumn("features", F.array(F.col("label") * 20, (F.col("label") == 1).cast("double") * 20, *noise))
-    rows = rows.select(F.col("id").alias("UNIQUE_ID"), "features", "label")
+    rows = rows.select(F.col("id").alias("UNIQUE_ID"), "features", "label", F.lit("x").alias("ACCIDENT_SEVERITY"))
     test = F.col("UNIQUE_ID") >= 300
     monkeypatch.setattr(modelling, "_sides", lambda *_: (rows, rows.filter(~test), rows.filter(test)))
 
