@@ -176,6 +176,8 @@ def remove_repeats(
         return pa.concat_arrays(parts)
 
     joined = df.join(lists.hint("shuffle_hash"), df[key] == lists["_repeats_key"], "left")
+    # Spark repeats a deterministic function in every filter on its result, each time in Python workers of its own.
+    remove = remove.asNondeterministic()
     joined = joined.withColumn(out, remove(df[text], F.col("_repeats_covered")))
     return joined.drop("_repeats_key", "_repeats_covered")
 
