@@ -14,7 +14,8 @@ occurs nowhere else.  The scores are then summed per document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,9 @@ from crashlens.llm.written import written
 
 BACKOFF = 0.4
 # Text of one group of documents; a group's n-grams need about six times as much memory.
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 8_000_000
+# The n-grams are counted in so many rounds, each with its share of them, so that less is on disk at a time.
+ROUNDS = 2
 
 
 def words_of(texts: TextSlice) -> Words:
@@ -52,35 +55,38 @@ def ngrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, pairs, first
 
 
-def tally(hashes: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts the hashes, where each different one starts in it, and its occurrences."""
-    order = np.argsort(hashes)
-    ordered = hashes[order]
-    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
-    if n is None:
-        return order, starts, np.diff(np.append(starts, len(ordered)))
-    return order, starts, np.add.reduceat(n[order], starts) if len(starts) else n[:0]
+def borders(ordered: np.ndarray) -> np.ndarray:
+    """Where each different value of a sorted array starts, and the array's end."""
+    return np.append(np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]), len(ordered))
 
 
-def count_group(table: pa.Table) -> pa.Table:
-    """ngram, group, n: the different words and pairs of a group of documents."""
-    found = []
-    for texts in text_slices(table["text"]):
-        hashes, pairs, first = ngrams(words_of(texts))
-        found += [hashes, pairs[~first]]
-    hashes = np.concatenate(found)
-    order, starts, n = tally(hashes)
-    group = np.full(len(starts), table["group"][0].as_py(), np.int32)
-    return pa.table({"ngram": hashes[order[starts]].view(np.int64), "group": group, "n": n.astype(np.int32)})
+def group_counter(round_: int) -> Callable[[pa.Table], pa.Table]:
+    """Lists a round's different words and pairs of a group of documents: ngram, group, n."""
+
+    def count_group(table: pa.Table) -> pa.Table:
+        found = []
+        for texts in text_slices(table["text"]):
+            hashes, pairs, first = ngrams(words_of(texts))
+            found += [x[x % np.uint64(ROUNDS) == round_] for x in (hashes, pairs[~first])]
+        hashes = np.concatenate(found)
+        del found
+        hashes.sort()
+        starts = borders(hashes)
+        group = np.full(len(starts) - 1, table["group"][0].as_py(), np.int32)
+        return pa.table({"ngram": hashes[starts[:-1]].view(np.int64), "group": group, "n": np.diff(starts).astype(np.int32)})
+
+    return count_group
 
 
 def join_totals(table: pa.Table) -> pa.Table:
     """group, ngram, total: each group's n-grams that occur more than once in the corpus."""
-    ngram, group = table["ngram"].to_numpy(), table["group"].to_numpy()
-    order, starts, total = tally(ngram, table["n"].to_numpy().astype(np.int64))
-    total = np.repeat(total, np.diff(np.append(starts, len(order))))
+    ngram = table["ngram"].to_numpy()
+    order = np.argsort(ngram)
+    starts = borders(ngram[order])
+    total = np.add.reduceat(table["n"].to_numpy()[order], starts[:-1], dtype=np.int64)
+    total = np.repeat(total, np.diff(starts))
     order, total = order[total > 1], total[total > 1]
-    return pa.table({"group": group[order], "ngram": ngram[order], "total": total})
+    return pa.table({"group": table["group"].to_numpy()[order], "ngram": ngram[order], "total": total})
 
 
 def in_other_documents(hashes: np.ndarray, document: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -126,13 +132,16 @@ def scores(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     limit_batches(df.sparkSession)
     docs = df.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = F.lit(1 + size // GROUP_BYTES)
-    docs = docs.withColumn("group", F.pmod(F.xxhash64("key", "text"), groups).cast("int"))
-
-    counts = docs.groupBy("group").applyInArrow(count_group, "ngram long, group int, n int")
-    # As many parts of the hash range as there are groups, so that they are as large.
-    counts = counts.groupBy(F.pmod(F.col("ngram"), groups)).applyInArrow(join_totals, "group int, ngram long, total long")
-    counts = written(counts, "ngrams")
+    groups = 1 + size // GROUP_BYTES
+    docs = docs.withColumn("group", F.pmod(F.xxhash64("key", "text"), F.lit(groups)).cast("int"))
+
+    # As many parts as there are groups, so that they are no larger; ranges of hashes, as sorted rows compress better.
+    part = F.shiftright(F.shiftrightunsigned("ngram", 33) * groups, 31)
+    tables = []
+    for i in range(ROUNDS):
+        own = docs.select("text", "group").groupBy("group").applyInArrow(group_counter(i), "ngram long, group int, n int")
+        tables.append(written(own.groupBy(part).applyInArrow(join_totals, "group int, ngram long, total long"), "ngrams"))
+    counts = reduce(DataFrame.unionByName, tables)
 
     key_type = docs.schema["key"].dataType.simpleString()
     found = docs.groupBy("group").cogroup(counts.groupBy("group"))
