@@ -104,6 +104,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path)
 
 
+def delete_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    hadoop_path, files = _hadoop(spark, folder)
+    files.delete(hadoop_path, True)
+
+
 def input_files(spark: SparkSession, *tables: str) -> dict[str, list[int]]:
     """Length and modification time of each file of the tables, by path; a missing table has none."""
     found = {}

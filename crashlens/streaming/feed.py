@@ -29,7 +29,6 @@ from crashlens import session
 from crashlens.operators import changefeed
 from crashlens.plans import inputs
 from crashlens.sources import schemas, tables
-from crashlens.streaming.crash_table import CrashTable
 
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LATE_WINDOW_WATERMARK = "7 days"
@@ -143,22 +142,29 @@ def feed_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- crash table and latest-message log ---------------------------------------------------------
 
-def _write_latest(log_dir: str):
+def batch_folder(log_dir: str, batch_id: int) -> str:
+    return posixpath.join(log_dir, f"batch_id={batch_id}")
+
+
+def _write_latest(log_dir: str, written: set[int]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = changefeed.latest_messages(batch)
-        latest.write.mode("overwrite").parquet(posixpath.join(log_dir, f"batch_id={batch_id}"))
+        changefeed.latest_messages(batch).write.mode("overwrite").parquet(batch_folder(log_dir, batch_id))
+        written.add(batch_id)
     return write
 
 
 def run_latest_log(spark: SparkSession, data_dir: str, job: str, max_files_per_trigger: int | None = None,
-                   base: tuple[str, ...] = ()) -> str:
-    """Stream the feed into a per-batch log of latest messages per collision; returns the log folder."""
+                   base: tuple[str, ...] = (), written: set[int] | None = None) -> str:
+    """Stream the feed into a per-batch log of latest messages per collision; returns the log folder.
+
+    ``written`` takes the numbers of the batches that this call adds.
+    """
     _use_rocksdb(spark)
     root = stream_root(spark, data_dir, job, base)
     log_dir = posixpath.join(root, "latest_log")
     writer = (
         distinct_messages(feed_stream(spark, data_dir, max_files_per_trigger)).writeStream
-        .foreachBatch(_write_latest(log_dir))
+        .foreachBatch(_write_latest(log_dir, set() if written is None else written))
         .option("checkpointLocation", posixpath.join(root, "checkpoint"))
     )
     _run(writer)
@@ -179,42 +185,46 @@ def fold_latest(log: DataFrame) -> DataFrame:
     return log.groupBy("collision_id").agg(F.max_by("m", order).alias("m"))
 
 
-def run_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> CrashTable:
-    """Stream the feed into the crash table, batch by batch; returns the table."""
-    _use_rocksdb(spark)
-    root = stream_root(spark, data_dir, "crash_feed_ingest_stream", ("crash_records",))
-    table = CrashTable(spark, posixpath.join(root, "crash_table"))
-    table.start(inputs.crash_reports(spark, data_dir))
-    writer = (
-        distinct_messages(feed_stream(spark, data_dir, max_files_per_trigger)).writeStream
-        .foreachBatch(lambda batch, batch_id: table.upsert(changefeed.latest_messages(batch), batch_id))
-        .option("checkpointLocation", posixpath.join(root, "checkpoint"))
-    )
-    _run(writer)
-    return table
+def crash_feed_ingest_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The crash table: the distinct reports with the latest streamed message of each collision."""
+    log_dir = run_latest_log(spark, data_dir, "crash_feed_ingest_stream", max_files_per_trigger)
+    return changefeed.apply_latest(inputs.crash_reports(spark, data_dir), fold_latest_log(spark, log_dir))
 
 
-def crash_feed_ingest_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The crash table, filled from the distinct reports and kept current by the streamed feed."""
-    return changefeed.surviving(run_ingest(spark, data_dir, max_files_per_trigger).rows())
+def retire(spark: SparkSession, log_dir: str, covered: list[int], own: set[int]) -> None:
+    """Take batches out of the log: those of this run are deleted, older ones replaced by empty tables."""
+    for batch_id in covered:
+        folder = batch_folder(log_dir, batch_id)
+        if batch_id in own:
+            session.delete_own(spark, folder)
+        else:
+            spark.read.parquet(folder).limit(0).write.mode("overwrite").parquet(folder)
 
 
-def crash_feed_compaction(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Fold the log of latest messages into a crash snapshot, withdrawn collisions included.
+def compact_log(spark: SparkSession, log_dir: str, own: set[int]) -> DataFrame:
+    """Fold all batches of the log into one, retire the others and return the folded rows.
 
-    The snapshot remembers the last log batch it covers.  Later runs read only
-    newer batches, so reads stay bounded as the log grows.
+    The new batch is complete before any other goes, and a message that is found twice counts
+    once, so a stop at any point changes nothing.  Folded batches have negative numbers, which
+    the stream never uses.
     """
-    job = "crash_feed_compaction"
-    log_dir = run_latest_log(spark, data_dir, job, max_files_per_trigger, ("crash_records",))
-    table = CrashTable(spark, posixpath.join(posixpath.dirname(log_dir), "snapshot"))
-    table.start(inputs.crash_reports(spark, data_dir))
-    if session.exists(spark, log_dir):
-        fresh = spark.read.parquet(log_dir).filter(F.col("batch_id") > table.last_batch())
-        newest = fresh.agg(F.max("batch_id")).first()[0]
-        if newest is not None:
-            table.upsert(fold_latest(fresh.filter(F.col("batch_id") <= newest)), newest)
-    return changefeed.current_state(table.rows())
+    if not session.exists(spark, log_dir):
+        return fold_latest_log(spark, log_dir)
+    log = spark.read.parquet(log_dir)
+    batches = sorted(x["batch_id"] for x in log.select("batch_id").distinct().collect())
+    if len(batches) > 1:
+        folded = -1 - max(max(batches), -min(batches))
+        fold_latest(log).write.mode("overwrite").parquet(batch_folder(log_dir, folded))
+        retire(spark, log_dir, batches, own)
+    return fold_latest(spark.read.parquet(log_dir))
+
+
+def crash_feed_compaction(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The crash snapshot, withdrawn collisions included, from a log that is folded into one batch."""
+    own: set[int] = set()
+    log_dir = run_latest_log(spark, data_dir, "crash_feed_compaction", max_files_per_trigger, written=own)
+    latest = compact_log(spark, log_dir, own)
+    return changefeed.current_state(changefeed.with_latest(inputs.crash_reports(spark, data_dir), latest))
 
 
 def feed_current_daily_severity(spark: SparkSession, data_dir: str,

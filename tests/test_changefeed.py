@@ -7,13 +7,13 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators import changefeed
 from crashlens.plans import feed, inputs
 from crashlens.sources import schemas
 from crashlens.streaming import feed as feed_streams
-from crashlens.streaming.crash_table import CrashTable
 
 UTC = dt.timezone.utc
 
@@ -142,30 +142,54 @@ def test_crash_table_is_right_after_each_batch_and_a_stop(spark, fresh_dir):
         arrived = spark.createDataFrame([one], schemas.CRASH_FEED).coalesce(1)
         arrived.write.mode("append").parquet(f"{fresh_dir}/crash_feed.parquet")
         if i % 4 == 3 or i == len(MESSAGES) - 1:
-            table = feed_streams.run_ingest(spark, fresh_dir, max_files_per_trigger=1)
+            table = feed_streams.crash_feed_ingest_stream(spark, fresh_dir, max_files_per_trigger=1)
             latest = changefeed.latest_messages(spark.createDataFrame(sent, schemas.CRASH_FEED))
             expected = sorted(changefeed.apply_latest(typed, latest).collect(), key=str)
-            assert sorted(changefeed.surviving(table.rows()).collect(), key=str) == expected
-            snapshot = feed_streams.crash_feed_compaction(spark, fresh_dir)
-            assert sorted(snapshot.filter("not withdrawn").drop("withdrawn").collect(), key=str) == expected
+            assert sorted(table.collect(), key=str) == expected
+            for _ in range(2):
+                snapshot = feed_streams.crash_feed_compaction(spark, fresh_dir, max_files_per_trigger=1)
+                assert sorted(snapshot.filter("not withdrawn").drop("withdrawn").collect(), key=str) == expected
     # A batch that is delivered again after a stop changes nothing.
-    table.upsert(changefeed.latest_messages(spark.createDataFrame(MESSAGES[:1], schemas.CRASH_FEED)), table.last_batch())
-    assert sorted(changefeed.surviving(table.rows()).collect(), key=str) == expected
+    log_dir = feed_streams.run_latest_log(spark, fresh_dir, "crash_feed_compaction")
+    feed_streams._write_latest(log_dir, set())(spark.createDataFrame(MESSAGES[:1], schemas.CRASH_FEED), 0)
+    snapshot = feed_streams.crash_feed_compaction(spark, fresh_dir)
+    assert sorted(snapshot.filter("not withdrawn").drop("withdrawn").collect(), key=str) == expected
+
+
+def test_compaction_stopped_before_it_retires_batches(spark, fresh_dir, monkeypatch):
+    log_dir = f"{fresh_dir}/log"
+    for i, one in enumerate(MESSAGES):
+        feed_streams._write_latest(log_dir, set())(spark.createDataFrame([one], schemas.CRASH_FEED), i)
+    expected = sorted(feed_streams.fold_latest_log(spark, log_dir).collect(), key=str)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(feed_streams, "retire", stop)
+        feed_streams.compact_log(spark, log_dir, set())
+    assert sorted(feed_streams.fold_latest_log(spark, log_dir).collect(), key=str) == expected
+    own = {0, 1, 2}
+    assert sorted(feed_streams.compact_log(spark, log_dir, own).collect(), key=str) == expected
+    assert spark.read.parquet(log_dir).select("batch_id").distinct().count() == 1
+    assert not any(os.path.exists(feed_streams.batch_folder(log_dir, i)) for i in own)
 
 
 def test_an_older_message_revives_no_withdrawn_collision(spark, fresh_dir):
-    def latest(*messages):
-        return changefeed.latest_messages(spark.createDataFrame(list(messages), schemas.CRASH_FEED))
-
-    empty = spark.createDataFrame([], schemas.CRASH_RECORDS)
-    table = CrashTable(spark, f"{fresh_dir}/table", buckets=4)
-    table.start(empty)
-    table.upsert(latest(message(1, 5, "delete", ts(9))), 0)
-    table.upsert(latest(message(2, 5, "upsert", ts(3))), 1)
-    state = changefeed.current_state(table.rows()).collect()
-    assert [(r.COLLISION_ID, r.withdrawn, r.last_message_id) for r in state] == [(5, True, 1)]
-    table.upsert(latest(message(3, 5, "upsert", ts(10))), 2)
-    assert [r.last_message_id for r in changefeed.surviving(table.rows()).collect()] == [3]
+    log_dir, reports = f"{fresh_dir}/log", spark.createDataFrame([], schemas.CRASH_RECORDS)
+    write = feed_streams._write_latest(log_dir, set())
+
+    def state():
+        rows = changefeed.with_latest(reports, feed_streams.compact_log(spark, log_dir, set()))
+        return [(r.COLLISION_ID, r.withdrawn, r.last_message_id) for r in changefeed.current_state(rows).collect()]
+
+    for i, (one, expected) in enumerate([
+        (message(1, 5, "delete", ts(9)), (5, True, 1)),
+        (message(2, 5, "upsert", ts(3)), (5, True, 1)),
+        (message(3, 5, "upsert", ts(10)), (5, False, 3)),
+    ]):
+        write(spark.createDataFrame([one], schemas.CRASH_FEED), i)
+        assert state() == [expected]
 
 
 def test_dedup_stream_passes_each_message_once(spark, fresh_dir):
