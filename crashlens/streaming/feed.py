@@ -280,17 +280,16 @@ def feed_late_window_counts(spark: SparkSession, data_dir: str, watermark: str =
     message whose crash hour has already closed is dropped.  Each batch
     writes the present counts of the hours it touched, so hours that are
     still open are reported too.  Deletes carry no crash time and fall in no
-    hour.
+    hour.  Deduplication keeps one small state row per message, the counts one
+    per hour and operation.
     """
     _use_rocksdb(spark)
     root = stream_root(spark, data_dir, "feed_late_window_counts")
     out = posixpath.join(root, "data")
     counts = (
-        feed_stream(spark, data_dir, max_files_per_trigger)
-        .withWatermark("crash_ts", watermark)
+        distinct_messages(feed_stream(spark, data_dir, max_files_per_trigger).withWatermark("crash_ts", watermark))
         .groupBy(F.window("crash_ts", "1 hour").alias("w"), "op")
-        .agg(F.collect_set("message_id").alias("ids"))
-        .withColumn("messages", F.size("ids").cast("bigint"))
+        .agg(F.count(F.lit(1)).alias("messages"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "messages")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_write_batch(out)).option(
