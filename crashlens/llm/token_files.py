@@ -4,7 +4,7 @@ A file is records end to end, all integers little-endian:
 
     length    8 bytes   bytes in the payload
     check     4 bytes   masked CRC-32 of the length field
-    payload             key (8 bytes), bytes per id (1 byte: 2 or 4), then the ids
+    payload             key (8 bytes), bytes per id (1 byte: 2 or 4, plus 128 if the key is null), then the ids
     check     4 bytes   masked CRC-32 of the payload
 
 A masked checksum is the CRC-32 turned right by 15 bits plus 0xA282EAD8, so that a payload
@@ -35,6 +35,7 @@ from crashlens.llm.wordhash import limit_batches
 
 HEAD = struct.Struct("<QI")
 KEY = struct.Struct("<qB")
+NULL_KEY = 128
 CHECK = struct.Struct("<I")
 
 INDEX_SCHEMA = "part int, file string, offset long, length long, key long, n_tokens long, before long"
@@ -61,16 +62,19 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
-def record(key: int, ids: np.ndarray) -> bytes:
+def record(key: int | None, ids: np.ndarray) -> bytes:
     """The framed record of one sequence, with ids of 2 bytes where they fit."""
     width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
-    return frame(KEY.pack(key, width) + ids.astype(f"<u{width}").tobytes())
+    head = KEY.pack(0, width | NULL_KEY) if key is None else KEY.pack(key, width)
+    return frame(head + ids.astype(f"<u{width}").tobytes())
 
 
-def parse(data: bytes) -> tuple[int, np.ndarray]:
+def parse(data: bytes) -> tuple[int | None, np.ndarray]:
     """Key and ids of one framed record."""
     payload = unframe(data)
     key, width = KEY.unpack_from(payload)
+    if width & NULL_KEY:
+        key, width = None, width ^ NULL_KEY
     return key, np.frombuffer(payload, f"<u{width}", offset=KEY.size).astype("<u4")
 
 
@@ -82,7 +86,7 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 def write_token_files(
     df: DataFrame, folder: str, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Write every text's ids and ``end_id`` to ``folder`` in ascending order of the integer key.
+    """Write every text's ids and ``end_id`` to ``folder`` in ascending order of the integer key, nulls first.
 
     Returns the index, read back.  A null or empty text is a record of ``end_id`` alone;
     rows with equal keys each get a record, in any order among themselves.  Other columns
@@ -116,7 +120,7 @@ def write_token_files(
                         offset += len(data)
                         before += end - begin
                     columns = [pa.array(x) for x in zip(*rows, strict=True)]
-                    columns[0] = columns[0].cast(pa.int32())
+                    columns[0], columns[4] = columns[0].cast(pa.int32()), columns[4].cast(pa.int64())
                     yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in INDEX_SCHEMA.split(", ")])
 
     ordered.mapInArrow(write, INDEX_SCHEMA).write.parquet(posixpath.join(folder, "index"))

@@ -101,6 +101,17 @@ def test_token_files_keep_key_order_and_allow_any_read(spark, texts, expected):
     assert {x["key"]: np.frombuffer(x["ids"], "<u4").tolist() for x in some} == {k: [*expected[k], 0] for k in (6, 30)}
 
 
+def test_null_and_repeated_keys_keep_their_records(spark):
+    rows = [(None, "no key"), (3, "three"), (None, None), (3, "three again"), (-4, "below")]
+    folder = run_dir(spark, "null_keys")
+    data = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = token_files.token_spans(token_files.write_token_files(data, folder, TOKENIZER, end_id=0), folder).orderBy("start").collect()
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    texts = [tokenizer.decode(np.frombuffer(x["ids"], "<u4")[:-1].tolist()) for x in found]
+    assert [x["doc_id"] for x in found] == [None, None, -4, 3, 3]
+    assert sorted(zip(map(str, (x["doc_id"] for x in found)), texts, strict=True)) == sorted((str(k), x or "") for k, x in rows)
+
+
 def test_a_damaged_record_is_an_error():
     data = bytearray(token_files.record(5, np.array([1, 70_000], np.uint32)))
     key, ids = token_files.parse(bytes(data))
