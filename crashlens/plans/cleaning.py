@@ -162,8 +162,8 @@ def parse_crash_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity of every distinct report from its parsed counts, null counts shown and read as 0."""
-    reports = inputs.crash_reports(spark, data_dir)
-    counts = ops.fill_counts(reports.select("COLLISION_ID", *ops.COUNT_COLUMNS))
+    lines = inputs.crash_lines(spark, data_dir)
+    counts = ops.fill_counts(ops.distinct_by_key(lines, "COLLISION_ID", list(ops.COUNT_COLUMNS)))
     return counts.select(
         "COLLISION_ID",
         "NUMBER_OF_PERSONS_INJURED",

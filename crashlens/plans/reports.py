@@ -13,7 +13,7 @@ from crashlens.functions import calendar, labels
 from crashlens.operators import profiling, sketches
 from crashlens.operators.cleaning import FACTOR_COLUMNS, distinct_by_key
 from crashlens.plans import inputs
-from crashlens.plans.cleaning import location_table, merged_table, person_table
+from crashlens.plans.cleaning import SEVERITY_LABEL_SQL, location_table, merged_table, person_table, severity_label
 from crashlens.sources import tables
 
 
@@ -49,6 +49,21 @@ WHERE BODILY_INJURY IS NOT NULL AND BODILY_INJURY <> 'Unknown'
 GROUP BY 1
 """
 
+SEVERITY_LABEL_AUDIT_SQL = f"""
+WITH labelled AS ({SEVERITY_LABEL_SQL}),
+recorded AS (
+  SELECT COLLISION_ID, count(*) FILTER (WHERE PERSON_INJURY = 'Injured') AS inj,
+         count(*) FILTER (WHERE PERSON_INJURY = 'Killed') AS kil
+  FROM (SELECT DISTINCT UNIQUE_ID, COLLISION_ID, PERSON_INJURY FROM person_records) GROUP BY 1),
+audited AS (
+  SELECT COLLISION_ID, ACCIDENT_SEVERITY AS reported_severity, coalesce(inj, 0) AS injured_persons,
+    coalesce(kil, 0) AS killed_persons,
+    CASE WHEN inj IS NULL THEN NULL WHEN kil > 0 THEN 'Fatal' WHEN inj >= 3 THEN 'Major Injury'
+         WHEN inj > 0 THEN 'Minor Injury' ELSE 'No Injury' END AS recorded_severity
+  FROM labelled LEFT JOIN recorded USING (COLLISION_ID))
+SELECT *, reported_severity = recorded_severity AS labels_agree FROM audited
+"""
+
 
 def null_counts_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column of every crash line, columns named by their underscore names."""
@@ -172,3 +187,22 @@ def borough_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("NUMBER_OF_PERSONS_KILLED").cast("bigint").alias("persons_killed"),
         )
     )
+
+
+def severity_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's severity beside the one that its person records give; null without any such record.
+
+    Persons are counted before the join, so a collision with very many of them joins as one row.
+    """
+    persons = inputs.person_lines(spark, data_dir)
+    persons = distinct_by_key(persons, "UNIQUE_ID", ["COLLISION_ID", "PERSON_INJURY"])
+    recorded = persons.groupBy("COLLISION_ID").agg(
+        F.count_if(F.col("PERSON_INJURY") == "Injured").alias("injured"),
+        F.count_if(F.col("PERSON_INJURY") == "Killed").alias("killed"),
+    ).withColumn("recorded_severity", labels.severity_label("injured", "killed"))
+    reported = severity_label(spark, data_dir).select("COLLISION_ID", F.col("ACCIDENT_SEVERITY").alias("reported_severity"))
+    return reported.join(recorded, "COLLISION_ID", "left").select(
+        "COLLISION_ID", "reported_severity",
+        F.coalesce("injured", F.lit(0)).alias("injured_persons"), F.coalesce("killed", F.lit(0)).alias("killed_persons"),
+        "recorded_severity", (F.col("reported_severity") == F.col("recorded_severity")).alias("labels_agree"),
+    )

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from crashlens.plans import cleaning, feed, reports
+from crashlens.plans import cleaning, feed, junctions, reports
 from crashlens.streaming import feed as feed_streams
 from tests.conftest import DATA_ROOT, data_dir
 from tests.helpers import assert_matches_sql, duckdb_over
@@ -18,6 +18,8 @@ CASES = {
     "exclude_unknown_injury": (cleaning.exclude_unknown_injury, cleaning.EXCLUDE_UNKNOWN_INJURY_SQL),
     "canonicalize_factors": (cleaning.canonicalize_factors, cleaning.CANONICALIZE_FACTORS_SQL),
     "severity_label": (cleaning.severity_label, cleaning.SEVERITY_LABEL_SQL),
+    "severity_label_audit": (reports.severity_label_audit, reports.SEVERITY_LABEL_AUDIT_SQL),
+    "junction_severity_ranking": (junctions.junction_severity_ranking, junctions.JUNCTION_SEVERITY_RANKING_SQL),
     "sex_value_counts": (reports.sex_value_counts, reports.SEX_VALUE_COUNTS_SQL),
     "bounding_box_filter": (cleaning.bounding_box_filter, cleaning.BOUNDING_BOX_FILTER_SQL),
     "informative_factor_filter": (cleaning.informative_factor_filter, cleaning.INFORMATIVE_FACTOR_FILTER_SQL),
