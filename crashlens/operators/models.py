@@ -6,12 +6,20 @@ metadata, so trees split codes as numbers.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 FOREST_TREES = 100
 FULL_DEPTH = 30  # deepest tree MLlib grows
@@ -19,6 +27,9 @@ SMOTE_FOREST_DEPTH = 5
 FOREST_BINS = 128
 LOGISTIC_MAX_ITER = 1000
 LOGISTIC_TOL = 1e-4
+BOOSTING_ROUNDS = 20
+BOOSTED_DEPTH = 5
+LEARNING_RATE = 0.3
 FIT_PARTITIONS = 8
 
 
@@ -55,8 +66,60 @@ def logistic_regression(n_train: int, c: float = 1.0, max_iter: int = LOGISTIC_M
     )
 
 
-def fit(estimator, train: DataFrame):
-    """Fit on ``train``, with the same result on any cluster.
+def boosted_trees(rounds: int = BOOSTING_ROUNDS, max_depth: int = BOOSTED_DEPTH, seed: int = 42):
+    """Gradient-boosted trees for two classes, the only number that MLlib boosts for, on weighted rows."""
+    return GBTClassifier(
+        featuresCol="vec", labelCol="label", weightCol="weight", maxIter=rounds, maxDepth=max_depth,
+        stepSize=LEARNING_RATE, maxBins=FOREST_BINS, subsamplingRate=1.0, featureSubsetStrategy="all",
+        minInstancesPerNode=1, cacheNodeIds=True, seed=seed,
+    )
+
+
+def balanced_weights(train: DataFrame, label: str = "label") -> DataFrame:
+    """Add ``weight``: each class has the same total weight, and the mean weight is 1."""
+    counts = {row[label]: row["count"] for row in train.groupBy(label).count().collect()}
+    weights = {value: sum(counts.values()) / len(counts) / n for value, n in counts.items()}
+    pairs = [F.lit(x) for pair in weights.items() for x in pair]
+    return train.withColumn("weight", F.element_at(F.create_map(*pairs), F.col(label)))
+
+
+def boosted_models(train: DataFrame, seed: int = 42) -> dict[int, GBTClassificationModel]:
+    """For each class code of ``train``, boosted trees that tell it from the rest, on balanced weights.
+
+    The sequences do not depend on each other and grow side by side.
+    """
+    weighted = balanced_weights(train)
+    codes = sorted(int(row.label) for row in train.select("label").distinct().collect())
+
+    def fit_class(code: int) -> GBTClassificationModel:
+        rows = weighted.withColumn("label", (F.col("label") == code).cast("double"))
+        return fit(boosted_trees(seed=seed), rows, ("features", "label", "weight"))
+
+    with ThreadPoolExecutor(4) as pool:
+        found = pool.map(inheritable_thread_target(train.sparkSession)(fit_class), codes)
+        return dict(zip(codes, found, strict=True))
+
+
+def boosted_predictions(models: dict[int, GBTClassificationModel], rows: DataFrame) -> DataFrame:
+    """UNIQUE_ID, label, prediction, probabilities for codes 0, 1, 2, ...; 0 for a code without a model.
+
+    Each model gives the odds of its class against the rest; they are scaled to a sum of 1.
+    The most probable code wins, the smaller one among equals.
+    """
+    scored = as_vectors(rows)
+    for code, model in models.items():
+        only_odds = model.setProbabilityCol(f"class_{code}").setRawPredictionCol("").setPredictionCol("")
+        scored = only_odds.transform(scored)
+    own = [F.get(vector_to_array(f"class_{i}"), F.lit(1)) if i in models else F.lit(0.0) for i in range(max(models) + 1)]
+    scored = scored.select("UNIQUE_ID", "label", F.array(*own).alias("own"))
+    total = F.aggregate("own", F.lit(0.0), lambda a, b: a + b)
+    scored = scored.withColumn("probabilities", F.transform("own", lambda x: x / total))
+    best = F.array_position("probabilities", F.array_max("probabilities")) - 1
+    return scored.select("UNIQUE_ID", "label", best.cast("double").alias("prediction"), "probabilities")
+
+
+def fit(estimator, train: DataFrame, columns: tuple[str, ...] = ("features", "label")):
+    """Fit on ``columns`` of ``train``, with the same result on any cluster.
 
     MLlib runs one task per partition and draws its bootstrap samples per
     partition, in row order.  The rows, bounded by the per-borough sample cap,
@@ -64,8 +127,8 @@ def fit(estimator, train: DataFrame):
     sorted there: how the input was laid out and how many cores there are does
     not matter.
     """
-    spread = train.select("features", "label").repartition(FIT_PARTITIONS, "features", "label")
-    spread = as_vectors(spread.sortWithinPartitions("features", "label"))
+    spread = train.select(*columns).repartition(FIT_PARTITIONS, *columns)
+    spread = as_vectors(spread.sortWithinPartitions(*columns))
     spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(spread)

@@ -221,6 +221,15 @@ def logistic_regression_smote(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_predictions(balanced, test)
 
 
+def severity_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees on the original training rows, every severity with equal weight; test-row probabilities.
+
+    Weights stand in for oversampling, so rare severities count without synthetic rows.
+    """
+    _, train, test = _sides(spark, data_dir)
+    return models.boosted_predictions(models.boosted_models(train, SEED), test)
+
+
 def trained_predictions(train: DataFrame, test: DataFrame) -> dict[str, DataFrame]:
     """Label and prediction codes of the test rows, written once for each of the three classifiers."""
     balanced = session.materialize(smote.smote(train, seed=SEED), "smote")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators import models
 from crashlens.plans import modelling
 
 
@@ -37,3 +38,26 @@ def test_evaluation_scores_fixed_predictions(spark, known_rule, monkeypatch, job
     found = {x.model: tuple(x)[1:] for x in job(spark, "unused").collect()}
     assert found["first"] == pytest.approx((3 / 4, 5 / 6, 3 / 4, 11 / 15, 100, 300))
     assert found["second"] == found["third"] == pytest.approx((1, 1, 1, 1, 100, 300))
+
+
+def test_boosted_trees_learn_a_known_rule(spark, known_rule):
+    found = {x.UNIQUE_ID: x for x in modelling.severity_boosted_trees(spark, "unused").collect()}
+    assert sorted(found) == list(range(300, 400))
+    for x in found.values():
+        assert x.prediction == x.label == x.probabilities.index(max(x.probabilities))
+        assert len(x.probabilities) == 3 and sum(x.probabilities) == pytest.approx(1)
+    assert found == {x.UNIQUE_ID: x for x in modelling.severity_boosted_trees(spark, "unused").collect()}
+
+
+def test_boosted_trees_give_nothing_to_a_code_not_seen(spark, known_rule, monkeypatch):
+    rows, train, test = modelling._sides(spark, "unused")
+    monkeypatch.setattr(modelling, "_sides", lambda *_: (rows, train.filter("label <> 1"), test))
+    found = modelling.severity_boosted_trees(spark, "unused").collect()
+    assert len(found) == 100 and all(x.probabilities[1] == 0 and sum(x.probabilities) == pytest.approx(1) for x in found)
+    assert all(x.prediction == x.label for x in found if x.label != 1)
+
+
+def test_classes_weigh_the_same(spark):
+    rows = spark.createDataFrame([(x,) for x in [0.0] * 6 + [2.0] * 3 + [3.0]], "label double")
+    weights = models.balanced_weights(rows).groupBy("label").agg(F.sum("weight").alias("total")).collect()
+    assert {x.label: x.total for x in weights} == pytest.approx(dict.fromkeys((0.0, 2.0, 3.0), 10 / 3))
