@@ -227,15 +227,7 @@ def crash_feed_compaction(spark: SparkSession, data_dir: str, max_files_per_trig
     return changefeed.current_state(changefeed.with_latest(inputs.crash_reports(spark, data_dir), latest))
 
 
-def feed_current_daily_severity(spark: SparkSession, data_dir: str,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Surviving collisions per UTC crash date and severity, from the streamed latest-message state."""
-    log_dir = run_latest_log(spark, data_dir, "feed_current_daily_severity", max_files_per_trigger)
-    current = changefeed.latest_severity(fold_latest_log(spark, log_dir))
-    return current.groupBy("crash_date", "ACCIDENT_SEVERITY").agg(F.count(F.lit(1)).alias("collisions"))
-
-
-# --- windowed counts ---------------------------------------------------------------------------
+# --- running counts ---------------------------------------------------------------------------
 
 def _write_batch(out: str):
     """Keep each batch's rows in a sub-folder of its own, which a retried batch replaces."""
@@ -250,6 +242,30 @@ def _overwrite(out: str):
     return write
 
 
+def feed_current_daily_severity(spark: SparkSession, data_dir: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Surviving collisions per UTC crash date and severity.
+
+    Each collision's latest message is kept as state, so a call reads only new messages.  A
+    batch writes by how much it changes each day's counts; their sums are the present ones.
+    """
+    _use_rocksdb(spark)
+    root = stream_root(spark, data_dir, "feed_current_daily_severity")
+    out = posixpath.join(root, "changes")
+    place = ["crash_day", "ACCIDENT_SEVERITY"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.groupBy(*place).agg(F.sum("change").alias("change")).filter("change <> 0")
+        _write_batch(out)(changes, batch_id)
+
+    moves = changefeed.severity_moves(feed_stream(spark, data_dir, max_files_per_trigger))
+    _run(moves.writeStream.foreachBatch(write).option("checkpointLocation", posixpath.join(root, "checkpoint")))
+    schema = "crash_day double, ACCIDENT_SEVERITY string, change bigint"
+    changes = spark.read.schema(schema).parquet(out) if session.exists(spark, out) else spark.createDataFrame([], schema)
+    counts = changes.groupBy(*place).agg(F.sum("change").alias("collisions")).filter("collisions > 0")
+    return counts.select(F.date_from_unix_date(F.col("crash_day").cast("int")).alias("crash_date"), "ACCIDENT_SEVERITY", "collisions")
+
+
 def feed_hourly_arrivals(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct messages per tumbling UTC hour of arrival and operation, late messages included.
 

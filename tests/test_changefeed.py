@@ -14,6 +14,7 @@ from crashlens.operators import changefeed
 from crashlens.plans import feed, inputs
 from crashlens.sources import schemas
 from crashlens.streaming import feed as feed_streams
+from tests.helpers import assert_matches_sql, duckdb_over
 
 UTC = dt.timezone.utc
 
@@ -198,3 +199,13 @@ def test_dedup_stream_passes_each_message_once(spark, fresh_dir):
     out = feed_streams.run_dedup(spark, fresh_dir, max_files_per_trigger=1)
     ids = [r["message_id"] for r in spark.read.parquet(out).collect()]
     assert sorted(ids) == sorted({m[0] for m in MESSAGES})
+
+
+def test_daily_severity_is_right_after_each_delivery(spark, fresh_dir):
+    deliveries = [MESSAGES[:1], MESSAGES[2:5], MESSAGES[1:3] + MESSAGES[5:], MESSAGES[:4]]
+    deliveries += [[message(90, 1, "delete", ts(9)), message(91, 4, "upsert", ts(9), killed=1)]]
+    for messages in deliveries:
+        new = spark.createDataFrame(messages, schemas.CRASH_FEED).repartition(2)
+        new.write.mode("append").parquet(f"{fresh_dir}/crash_feed.parquet")
+        counts = feed_streams.feed_current_daily_severity(spark, fresh_dir, max_files_per_trigger=1)
+        assert_matches_sql(counts, duckdb_over(fresh_dir), feed_streams.FEED_CURRENT_DAILY_SEVERITY_SQL)

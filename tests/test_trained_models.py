@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.operators import models
+from crashlens.operators import encoding, models
 from crashlens.plans import modelling
 
 
@@ -61,3 +61,24 @@ def test_classes_weigh_the_same(spark):
     rows = spark.createDataFrame([(x,) for x in [0.0] * 6 + [2.0] * 3 + [3.0]], "label double")
     weights = models.balanced_weights(rows).groupBy("label").agg(F.sum("weight").alias("total")).collect()
     assert {x.label: x.total for x in weights} == pytest.approx(dict.fromkeys((0.0, 2.0, 3.0), 10 / 3))
+
+
+def test_reports_name_severities_of_fixed_predictions(spark, monkeypatch):
+    codes = encoding.label_dictionary(spark.createDataFrame([("Fatal",), ("Major Injury",)], "ACCIDENT_SEVERITY string"), ["ACCIDENT_SEVERITY"])
+    pairs = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 1.0)], "label double, prediction double")
+    saved = modelling.HeldOut(dict.fromkeys(("first", "second", "third"), pairs), codes, 10, 4)
+    monkeypatch.setattr(modelling, "held_out", lambda *_: saved)
+    cells = {tuple(x) for x in modelling.model_confusion_matrix(spark, "unused").filter("model = 'second'").collect()}
+    assert cells == {
+        ("second", "Fatal", "Fatal", 1), ("second", "Fatal", "Major Injury", 1),
+        ("second", "Major Injury", "Fatal", 0), ("second", "Major Injury", "Major Injury", 2),
+    }
+    report = modelling.model_classification_report(spark, "unused").filter("model = 'third'").collect()
+    scores = {x.label: tuple(x)[2:] for x in report}
+    assert scores["Fatal"] == pytest.approx((1, 1 / 2, 2 / 3, 2))
+    assert scores["Major Injury"] == pytest.approx((2 / 3, 1, 4 / 5, 2))
+
+
+def test_oversampling_levels_the_classes(spark, known_rule):
+    found = {tuple(x) for x in modelling.smote_class_balance(spark, "unused").collect()}
+    assert found == {(0.0, 30, 210), (1.0, 60, 210), (2.0, 210, 210)}
