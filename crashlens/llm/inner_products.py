@@ -6,6 +6,9 @@ first coordinates carry most of their length (the singular vectors of the whole
 The sum over those few coordinates, plus the product of the lengths of what remains, bounds
 the inner product by Cauchy and Schwarz; only candidates whose bound reaches the query's
 present k-th best score are computed in full.
+
+Queries and vectors meet in blocks.  Queries that need similarly long vectors share a block, so
+a short vector is only copied to the blocks that it can matter to.
 """
 
 from __future__ import annotations
@@ -14,15 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crashlens.llm.vectors import best_ranked, matrix, usable
 from crashlens.session import materialize
 
 FIRST_ROWS = 2048
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 8192
 ROW_BLOCK = 8192
+# Queries are told apart by the length they need in so many levels at most.
+LEVELS = 16
+# So many queries and vectors are multiplied at a time.
 CHUNK = 1024
 # Bounds are rounded; this share of the lengths' product is added to stay on the safe side.
 SLACK = 1e-9
@@ -70,14 +76,19 @@ def kth_best(scores: np.ndarray, k: int) -> np.ndarray:
 
 def best_rows(queries: pa.Table, rows: pa.Table, k: int, turn: np.ndarray) -> pa.Table:
     """The k best rows of one block for each query of one block, as far as they can matter."""
+    rows = rows.sort_by([("length", "descending")])
+    starts = range(0, max(1, len(queries)), CHUNK)
+    return pa.concat_tables([best_of_sorted(queries.slice(at, CHUNK), rows, k, turn) for at in starts])
+
+
+def best_of_sorted(queries: pa.Table, rows: pa.Table, k: int, turn: np.ndarray) -> pa.Table:
+    """``best_rows`` for a few queries; the longest rows come first."""
     query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
     if not len(query_ids) or not len(ids):
         return pa.table({x: np.empty(0, np.int64) for x in ("query_id", "id", "score")})
     a, b = matrix(queries["vector"]), matrix(rows["vector"])
     floor = queries["floor"].to_numpy().copy()
-    order = np.argsort(-rows["length"].to_numpy(), kind="stable")
-    b, ids, b_length = b[order], ids[order], rows["length"].to_numpy()[order]
-    a_length = queries["length"].to_numpy()
+    a_length, b_length = queries["length"].to_numpy(), rows["length"].to_numpy()
     head = max(1, a.shape[1] // 4)
     a_turned, b_turned = a @ turn, b @ turn
     a_rest, b_rest = (np.sqrt((x[:, head:] ** 2).sum(axis=1)) for x in (a_turned, b_turned))
@@ -112,6 +123,43 @@ def best_rows(queries: pa.Table, rows: pa.Table, k: int, turn: np.ndarray) -> pa
     return pa.table({"query_id": query[keep], "id": own[keep], "score": score[keep]})
 
 
+def meeting_blocks(queries: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the level, query_block and block in which they meet, once for each.
+
+    ``needed`` is the length from which on a vector can matter to a query.  What the driver
+    holds is one row for each level.
+    """
+    n = min(LEVELS, -(-queries.count() // QUERY_BLOCK))
+    cuts = queries.approxQuantile("needed", [i / n for i in range(1, n)], 0.01) if n > 1 else []
+    level = sum(((F.col("needed") >= x).cast("int") for x in sorted(set(cuts))), F.lit(0))
+    queries = queries.withColumn("level", level)
+    levels = queries.groupBy("level").agg(F.count("*").alias("n"), F.min("needed").alias("needed")).collect()
+    levels = levels or [Row(level=0, n=0, needed=0.0)]
+
+    def matters(needed: Column) -> Column:
+        return F.col("length") * (1 + SLACK) >= needed
+
+    long_enough = rows.agg(*(F.count_if(matters(F.lit(x.needed))) for x in levels)).first()
+    layout = F.array(*(
+        F.struct(
+            F.lit(x.level).alias("level"), F.lit(x.needed).alias("needed"),
+            F.lit(max(1, -(-x.n // QUERY_BLOCK))).alias("query_blocks"), F.lit(max(1, -(-count // ROW_BLOCK))).alias("blocks"),
+        )
+        for x, count in zip(levels, long_enough, strict=True)
+    ))
+
+    def one(of: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(of)).cast("int")
+
+    def each(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of).cast("int") - 1))
+
+    asked = queries.withColumn("to", F.filter(layout, lambda x: x["level"] == F.col("level"))[0])
+    asked = asked.withColumn("query_block", one("to.query_blocks")).withColumn("block", each("to.blocks"))
+    met = rows.withColumn("to", F.explode(F.filter(layout, lambda x: matters(x["needed"])))).withColumn("level", F.col("to.level"))
+    return asked, met.withColumn("query_block", each("to.query_blocks")).withColumn("block", one("to.blocks"))
+
+
 def largest_products(
     df: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "vector"
 ) -> DataFrame:
@@ -143,21 +191,9 @@ def largest_products(
 
     queries = rows.filter("asks").select("id", "vector", "length")
     queries = materialize(queries.mapInArrow(add_floor, "id long, vector array<long>, length double, floor double"), "queries")
-    query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    row_blocks = max(1, -(-rows.count() // ROW_BLOCK))
-    queries = queries.withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
-    # The shortest length that can still matter to some query of a block.
-    needed = queries.groupBy("query_block").agg(
-        F.min(F.when(F.col("length") > 0, F.col("floor") / F.col("length")).otherwise(F.lit(0.0))).alias("needed")
-    )
-    candidates = (
-        rows.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-        .join(needed, "query_block")
-        .filter(F.col("length") * (1 + SLACK) >= F.col("needed"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(row_blocks)).cast("int"))
-    )
-    asked = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
-    group = ["query_block", "block"]
+    needed = F.when(F.col("length") > 0, F.col("floor") / F.col("length")).otherwise(F.lit(0.0))
+    asked, candidates = meeting_blocks(queries.withColumn("needed", needed), rows)
+    group = ["level", "query_block", "block"]
     found = (
         asked.select(*group, "id", "vector", "length", "floor")
         .groupBy(group)

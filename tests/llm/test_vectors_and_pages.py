@@ -67,6 +67,19 @@ def test_largest_products_are_exact(spark, vectors, monkeypatch):
     assert {(x["query_id"], x["rank"], x["vec_id"], x["score"]) for x in found} == expected
 
 
+def test_short_vectors_meet_few_queries(spark, monkeypatch):
+    monkeypatch.setattr(inner_products, "QUERY_BLOCK", 25)
+    monkeypatch.setattr(inner_products, "ROW_BLOCK", 50)
+    queries = spark.createDataFrame([(i, float(i // 25 * 10)) for i in range(100)], "id long, needed double")
+    rows = spark.createDataFrame([(i, float(i % 40)) for i in range(400)], "id long, length double")
+    asked, met = inner_products.meeting_blocks(queries, rows)
+    place = ["level", "query_block", "block"]
+    pairs = asked.select(*place, F.col("id").alias("query"), "needed").join(met.select(*place, "id", "length"), place)
+    found = [(x["query"], x["id"]) for x in pairs.filter("length >= needed").collect()]
+    assert sorted(found) == [(q, i) for q in range(100) for i in range(400) if i % 40 >= q // 25 * 10]
+    assert met.count() < 4 * 400 * 0.8
+
+
 def test_empty_tables(spark):
     assert neighbours.nearest(frame(spark, {}), F.lit(True)).count() == 0
     empty = spark.createDataFrame([], "vec_id long, vector array<long>")
