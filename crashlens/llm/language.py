@@ -24,6 +24,8 @@ COLUMNS = 1 << 16
 LONGEST = 3
 # Labelled texts used per language; more are thinned by a hash of the key.
 TRAIN_ROWS = 20_000
+# So many languages are learned at most, those with the most texts; it bounds what is broadcast to 100 MB.
+LANGUAGES = 200
 SMOOTHING = 0.1
 UNKNOWN = "und"
 BLANK = 0x20
@@ -95,6 +97,8 @@ class Model:
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
     """Learn from the rows with text and label, at most about ``TRAIN_ROWS`` per language.
 
+    Of more than ``LANGUAGES`` labels, the most frequent are learned, so that mistyped ones cannot
+    swell the model.
     The rows of a larger language are thinned by a hash of the key, so that the same rows
     are taken on every run.  Languages share one prior: how common a language is among the
     labels does not count.  Without labelled rows every text is unknown.
@@ -102,7 +106,8 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     limit_batches(labelled.sparkSession)
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.filter("text is not null and lang is not null")
-    sizes = {x["lang"]: x["n"] for x in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    largest = rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
+    sizes = {x["lang"]: x["n"] for x in largest.collect()}
     languages = sorted(sizes)
     share = F.lit(0.0)
     for name in languages:

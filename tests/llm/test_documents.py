@@ -141,6 +141,36 @@ def test_language_of_unseen_texts(spark):
     assert [x["score"] for x in odd[:3]] == [0, 0, 0]
 
 
+def ngrams(text):
+    letters = re.sub(r"[\W\d_]+", " ", text.lower())
+    return [x for n in (1, 2, 3) for x in (letters[i : i + n] for i in range(len(letters) - n + 1)) if x != " "]
+
+
+def test_language_equals_plain_naive_bayes(spark):
+    rng = random.Random(3)
+    rows = [(i, "".join(rng.choices("abcB 7,", w, k=rng.randrange(1, 60))), x)
+            for i in range(60) for x, w in (("aa", (6, 2, 2, 1, 3, 1, 1)), ("bb", (3, 5, 3, 1, 3, 1, 1)), ("cc", (3, 3, 5, 1, 2, 1, 1)))]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    counts = {x: collections.Counter(g for _, text, own in rows if own == x for g in ngrams(text)) for x in ("aa", "bb", "cc")}
+    for row in language.identify(data, language.fit(data)).collect():
+        logs = {
+            x: sum(math.log((c[g] + language.SMOOTHING) / (c.total() + language.SMOOTHING * language.COLUMNS)) for g in ngrams(row["text"]))
+            for x, c in counts.items()
+        }
+        best = max(logs, key=logs.get)
+        if ngrams(row["text"]):
+            assert row["lang_pred"] == best
+            assert row["score"] == pytest.approx(1 / sum(math.exp(x - logs[best]) for x in logs.values()))
+        else:
+            assert (row["lang_pred"], row["score"]) == ("und", 0)
+
+
+def test_most_frequent_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "LANGUAGES", 2)
+    rows = [(i, "some words", x) for i, x in enumerate(["b", "b", "c", "a", "c", "typo"])]
+    assert language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages == ["b", "c"]
+
+
 def test_language_without_labels(spark):
     data = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     assert language.identify(data, language.fit(data)).first()["lang_pred"] == "und"
