@@ -42,6 +42,28 @@ def test_oversampling_moves_few_pairs(spark):
     assert balanced.groupBy("label").count().select("count").distinct().collect() == [(240,)]
 
 
+def test_neighbours_are_exact_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(smote, "BLOCK_ROWS", 16)
+    rows = spark.range(200).select(
+        (F.col("id") % 2).cast("double").alias("label"), F.col("id").alias("vid"), (F.col("id") % 3 + 1).alias("n"), F.lit(5).cast("bigint").alias("k"),
+        F.array(*((F.xxhash64("id", F.lit(i)) % 9).cast("double") for i in range(10))).alias("features"),
+    )
+    vectors = rows.collect()
+    found = {x.vid: [(tuple(e.features), e.end) for e in x.entries] for x in smote.nearest_neighbours(rows).collect()}
+    assert found.keys() == {x.vid for x in vectors}
+    for x in vectors:
+        near = sorted(
+            (sum((a - b) ** 2 for a, b in zip(x.features, y.features, strict=True)), y.vid, y.n - (x.vid == y.vid), tuple(y.features))
+            for y in vectors if y.label == x.label
+        )
+        expected, end = [], 0
+        for _, _, copies, features in near:
+            if copies and end < 5:
+                end += copies
+                expected.append((features, end))
+        assert found[x.vid] == expected
+
+
 def test_hot_collisions_join_like_all_others(spark):
     """Made-up persons, half of them in one collision."""
     persons = spark.range(400).select(F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 60).alias("key"), "id")
