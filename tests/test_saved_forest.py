@@ -1,7 +1,9 @@
 """One trained severity forest serves every job that needs it."""
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
+from crashlens.operators import models
 from crashlens.plans import modelling
 from crashlens.plans.cleaning import merged_table
 from crashlens.sources import schemas
@@ -17,6 +19,7 @@ def test_scores_and_importances_come_from_the_saved_forest(spark, monkeypatch):
         raise AssertionError("trained again")
 
     monkeypatch.setattr(modelling.models, "fit", refuse)
+    monkeypatch.setattr(modelling.models, "fit_parts", refuse)
     scored = {x.UNIQUE_ID: x for x in modelling.score_all_persons(spark, path).collect()}
     assert tested and {key: scored[key].predicted_code for key in tested} == tested
     ranked = modelling.model_feature_importance(spark, path).collect()
@@ -30,6 +33,7 @@ def test_new_persons_are_scored_without_training(spark, monkeypatch):
     path = data_dir("sf0.001")
     forest = modelling.load_forest(spark, path)
     monkeypatch.setattr(modelling.models, "fit", None)
+    monkeypatch.setattr(modelling.models, "fit_parts", None)
     known = {x.UNIQUE_ID for x in merged_table(spark, path).collect()}
     rows = {x.UNIQUE_ID: x for x in merged_data_ingest_stream(spark, path).collect()}
     found = {x.UNIQUE_ID: x for x in modelling.score_new_persons(spark, path).collect()}
@@ -53,3 +57,19 @@ def test_scores_do_not_depend_on_missing_codes_of_others(spark):
     names = {x.code: x.value for x in forest.label_codes.filter("column_name = 'ACCIDENT_SEVERITY'").collect()}
     assert found[-1] is None
     assert {key: found[key] for key in saved} == {key: names[int(x)] for key, x in saved.items()}
+
+
+def test_a_deep_forest_is_kept_in_parts_that_vote_together(spark, fresh_dir):
+    rows = spark.range(300).select(
+        F.col("id").alias("UNIQUE_ID"), F.array(*((F.xxhash64("id", F.lit(i)) % 20).cast("double") for i in range(4))).alias("features"),
+        F.pmod(F.xxhash64("id"), F.lit(3)).cast("double").alias("label"),
+    )
+    forest = models.fit_parts(models.random_forest(models.FULL_DEPTH, trees=12), rows, fresh_dir)
+    parts = [RandomForestClassificationModel.load(x) for x in forest.folders]
+    assert [x.getNumTrees for x in parts] == [5, 5, 2]
+    assert len({tree.toDebugString.split("\n", 1)[1] for x in parts for tree in x.trees}) == 12
+    found = {x.UNIQUE_ID: x.prediction for x in models.predict(forest, rows, ["UNIQUE_ID"]).collect()}
+    for x in models.as_vectors(rows).limit(20).collect():
+        votes = sum(part.predictRaw(x.vec).toArray() for part in parts)
+        assert found[x.UNIQUE_ID] == votes.argmax()
+    assert abs(sum(forest.importances()) - 1) < 1e-9
