@@ -10,12 +10,8 @@ all messages never sends them all to one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from crashlens.functions import labels
@@ -126,40 +122,16 @@ def apply_latest(reports: DataFrame, latest: DataFrame) -> DataFrame:
     return surviving(with_latest(reports, latest))
 
 
-def severity_moves(messages: DataFrame) -> DataFrame:
-    """crash_day, ACCIDENT_SEVERITY, change: how streamed messages move collisions between days and severities.
+def latest_places(messages: DataFrame) -> DataFrame:
+    """collision_id, latest: UTC crash day and severity of each collision under its latest message, both null if deleted.
 
-    The state holds each collision's latest message as its rank, UTC crash day and severity.
-    A newer message takes the collision out of its old place (-1) and puts it into its new one
-    (+1); a delete only takes it out.  Redelivered and superseded messages change nothing, and
-    the sum of all changes does not depend on the batching.
+    ``latest`` starts with the message's rank, so the greatest of several is the present one.
+    Over a stream, Spark keeps it as the collision's state.
     """
     kept = F.col("op") != F.lit(DELETE)
-    placed = messages.select(
-        "collision_id", F.unix_micros("received_at").alias("received"), "message_id",
-        F.when(kept, F.unix_date(utc_date("crash_ts"))).cast("double").alias("crash_day"),
+    place = F.struct(
+        "received_at", "message_id",
+        F.when(kept, utc_date("crash_ts")).alias("crash_date"),
         F.when(kept, labels.severity_label("persons_injured", "persons_killed")).alias("ACCIDENT_SEVERITY"),
     )
-    return placed.groupBy("collision_id").applyInPandasWithState(
-        _move_collision, "crash_day double, ACCIDENT_SEVERITY string, change int",
-        "received long, message_id long, crash_day double, severity string", "append", "NoTimeout",
-    )
-
-
-def _move_collision(
-    key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    old = new = state.get if state.exists else None
-    for batch in batches:
-        for received, message_id, day, severity in zip(
-            batch["received"], batch["message_id"], batch["crash_day"], batch["ACCIDENT_SEVERITY"], strict=True
-        ):
-            if new is None or (received, message_id) > new[:2]:
-                day, severity = (None if pd.isna(x) else x for x in (day, severity))
-                new = (int(received), int(message_id), day, severity)
-    if new is old:
-        return
-    state.update(new)
-    moves = [(x[2], x[3], change) for x, change in ((old, -1), (new, 1)) if x is not None and x[3] is not None]
-    if moves:
-        yield pd.DataFrame(moves, columns=["crash_day", "ACCIDENT_SEVERITY", "change"])
+    return messages.groupBy("collision_id").agg(F.max(place).alias("latest"))

@@ -246,24 +246,21 @@ def feed_current_daily_severity(spark: SparkSession, data_dir: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Surviving collisions per UTC crash date and severity.
 
-    Each collision's latest message is kept as state, so a call reads only new messages.  A
-    batch writes by how much it changes each day's counts; their sums are the present ones.
+    Each collision's latest message is kept as state, so a call streams only new messages.  A
+    batch writes the present place of the collisions it touched; the latest one counts.
     """
     _use_rocksdb(spark)
-    root = stream_root(spark, data_dir, "feed_current_daily_severity")
-    out = posixpath.join(root, "changes")
-    place = ["crash_day", "ACCIDENT_SEVERITY"]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy(*place).agg(F.sum("change").alias("change")).filter("change <> 0")
-        _write_batch(out)(changes, batch_id)
-
-    moves = changefeed.severity_moves(feed_stream(spark, data_dir, max_files_per_trigger))
-    _run(moves.writeStream.foreachBatch(write).option("checkpointLocation", posixpath.join(root, "checkpoint")))
-    schema = "crash_day double, ACCIDENT_SEVERITY string, change bigint"
-    changes = spark.read.schema(schema).parquet(out) if session.exists(spark, out) else spark.createDataFrame([], schema)
-    counts = changes.groupBy(*place).agg(F.sum("change").alias("collisions")).filter("collisions > 0")
-    return counts.select(F.date_from_unix_date(F.col("crash_day").cast("int")).alias("crash_date"), "ACCIDENT_SEVERITY", "collisions")
+    root = stream_root(spark, data_dir, "daily_severity")
+    out = posixpath.join(root, "places")
+    places = changefeed.latest_places(feed_stream(spark, data_dir, max_files_per_trigger))
+    _run(places.writeStream.outputMode("update").foreachBatch(_write_batch(out)).option(
+        "checkpointLocation", posixpath.join(root, "checkpoint")
+    ))
+    written = spark.read.schema(places.schema).parquet(out) if session.exists(spark, out) else spark.createDataFrame([], places.schema)
+    current = written.groupBy("collision_id").agg(F.max("latest").alias("latest")).select("latest.*")
+    return current.filter(F.col("ACCIDENT_SEVERITY").isNotNull()).groupBy("crash_date", "ACCIDENT_SEVERITY").agg(
+        F.count(F.lit(1)).alias("collisions")
+    )
 
 
 def feed_hourly_arrivals(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

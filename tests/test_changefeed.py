@@ -209,3 +209,12 @@ def test_daily_severity_is_right_after_each_delivery(spark, fresh_dir):
         new.write.mode("append").parquet(f"{fresh_dir}/crash_feed.parquet")
         counts = feed_streams.feed_current_daily_severity(spark, fresh_dir, max_files_per_trigger=1)
         assert_matches_sql(counts, duckdb_over(fresh_dir), feed_streams.FEED_CURRENT_DAILY_SEVERITY_SQL)
+
+
+def test_latest_message_places_a_collision_without_leaving_spark(spark):
+    messages = [message(1, 1, "upsert", ts(1), killed=1), message(2, 1, "upsert", ts(2)), message(2, 1, "upsert", ts(2)),
+                message(3, 2, "upsert", ts(1)), message(4, 2, "delete", ts(2))]
+    places = changefeed.latest_places(spark.createDataFrame(messages, schemas.CRASH_FEED))
+    assert "Pandas" not in places._jdf.queryExecution().executedPlan().toString()
+    found = {x.collision_id: (x.latest.message_id, x.latest.ACCIDENT_SEVERITY) for x in places.collect()}
+    assert found == {1: (2, "No Injury"), 2: (4, None)}
