@@ -5,6 +5,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -176,6 +177,14 @@ def test_language_without_labels(spark):
     assert language.identify(data, language.fit(data)).first()["lang_pred"] == "und"
 
 
+def test_a_filter_on_the_language_does_not_predict_it_twice(spark):
+    model = language.Model(["de", "en"], np.zeros((language.COLUMNS, 2)))
+    data = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    found = language.identify(data, model).filter("lang_pred <> 'und' and score >= 0.5")
+    assert [x["doc_id"] for x in found.collect()] == [1]
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_groups(empty).count() == 0
