@@ -1,5 +1,7 @@
 """Cross-validation of the severity forest."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from crashlens.operators import joins, sampling, smote
@@ -64,6 +66,24 @@ def test_neighbours_are_exact_over_many_blocks(spark, monkeypatch):
         assert found[x.vid] == expected
 
 
+def test_neighbours_in_a_block_are_exact_for_any_numbers():
+    """Made-up fractions far from zero, with copies and missing values, and a block without rows."""
+    random = np.random.default_rng(7)
+    features = 1000 + random.integers(0, 4, (150, 3)) / 3
+    features[::40, 1] = np.nan
+    block = pd.DataFrame({"vid": random.permutation(150), "features": list(features), "n": random.integers(1, 3, 150), "k": 5})
+    found = smote._nearest_in_block(5)((1.0, 0, 0), block, block)
+    near = {qid: list(zip(x["d2"], x["rid"], strict=True)) for qid, x in found.groupby("qid")}
+    for q in block.itertuples():
+        expected = []
+        for r in block.itertuples():
+            if q.vid != r.vid or r.n > 1:
+                d2 = sum((a - b) ** 2 for a, b in zip(q.features, r.features, strict=True))
+                expected.append((np.inf if np.isnan(d2) else d2, r.vid))
+        assert near[q.vid] == sorted(expected)[:5]
+    assert smote._nearest_in_block(5)((1.0, 0, 1), block, block[:0]).empty
+
+
 def test_hot_collisions_join_like_all_others(spark):
     """Made-up persons, half of them in one collision."""
     persons = spark.range(400).select(F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 60).alias("key"), "id")
