@@ -1,5 +1,6 @@
 """One trained severity forest serves every job that needs it."""
 
+import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
@@ -73,3 +74,13 @@ def test_a_deep_forest_is_kept_in_parts_that_vote_together(spark, fresh_dir):
         votes = sum(part.predictRaw(x.vec).toArray() for part in parts)
         assert found[x.UNIQUE_ID] == votes.argmax()
     assert abs(sum(forest.importances()) - 1) < 1e-9
+
+
+def test_importances_need_no_model_in_memory(spark, monkeypatch):
+    path = data_dir("sf0.001")
+    forest = modelling.load_forest(spark, path)
+    trees = [tree for x in forest.model.folders for tree in RandomForestClassificationModel.load(x).trees]
+    mean = sum(tree.featureImportances.toArray() for tree in trees) / len(trees)
+    monkeypatch.setattr(models, "RandomForestClassificationModel", None)
+    found = {x.feature: x.importance for x in modelling.model_feature_importance(spark, path).collect()}
+    assert [found[name] for name in schemas.FEATURE_COLUMNS] == pytest.approx(mean.tolist())
