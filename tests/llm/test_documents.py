@@ -64,6 +64,17 @@ def test_similar_groups_equal_all_pairs(documents, rows, size, percent):
     assert len(found) == len(rows)
 
 
+def test_long_texts_that_share_one_passage_are_not_compared_word_by_word(spark, monkeypatch):
+    """Made-up texts of 1,000 random words each, after a passage of 60 words in common."""
+    rng = random.Random(5)
+    texts = [" ".join([f"shared{i}" for i in range(60)] + [f"w{rng.randrange(10**6)}" for _ in range(1000)]) for _ in range(6)]
+    described, compared = jaccard_join.described, []
+    monkeypatch.setattr(jaccard_join, "described", lambda docs, pairs, *x: compared.append(pairs.count()) or described(docs, pairs, *x))
+    found = jaccard_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(x["group"] for x in found) == list(range(6))
+    assert compared and sum(compared) == 0
+
+
 def test_repeats_equal_a_window_search(documents, rows):
     words = {i: WORD.findall(text or "") for i, text in rows}
     first = {}
